@@ -48,15 +48,14 @@ def shared_dir(spark: SparkSession) -> str:
     registered as the checkpoint folder.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
     folder = tempfile.mkdtemp(prefix="sluice-")
     sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    return sc.getCheckpointDir() or folder
 
 
 def new_run_id() -> str:
