@@ -205,3 +205,25 @@ def latest_object_versions(spark: SparkSession, tables_dir: str, state_root: str
 
     root = state_root or run_folder(spark, "object_state")
     return merge_latest_versions(spark, root, _objects(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what some of the jobs above return; tests compare the jobs with it.
+CURRENT_FILES_SQL = """
+SELECT key, size, modified_at
+FROM (SELECT DISTINCT object_id, key, size, modified_at FROM landing_objects WHERE is_latest)
+WHERE NOT ends_with(key, '/')
+"""
+
+CURRENT_CSV_FILES_SQL = """
+SELECT key, size, modified_at
+FROM (SELECT DISTINCT object_id, key, size, modified_at FROM landing_objects WHERE is_latest)
+WHERE NOT ends_with(key, '/') AND ends_with(key, '.csv')
+"""
+
+REWRITTEN_KEYS_SQL = """
+WITH v AS (SELECT DISTINCT object_id, key, size, modified_at, is_latest FROM landing_objects)
+SELECT key, count(*) AS n_versions, min(modified_at) AS first_modified, max(modified_at) AS last_modified,
+       max(CASE WHEN is_latest THEN size END) AS last_size, min(size) <> max(size) AS size_changed
+FROM v GROUP BY key HAVING count(*) > 1
+"""

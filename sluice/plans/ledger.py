@@ -130,3 +130,17 @@ def retry_candidates(ledger: DataFrame, limit: int = DEFAULT_ATTEMPT_LIMIT) -> D
     return s.filter((F.col("_l.status") == "failed") & (F.col("_l.attempt") < limit)).select(
         "key", (F.col("_l.attempt") + 1).alias("attempt")
     )
+
+
+# Reference SQL (DuckDB) for the per-run report; tests compare with it.
+RUN_OUTCOMES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM ingest_ledger)
+SELECT run_id, count(*) AS n_attempts, count(DISTINCT key) AS n_keys,
+       count(*) FILTER (WHERE status = 'loaded') AS loaded,
+       count(*) FILTER (WHERE status = 'empty') AS empty,
+       count(*) FILTER (WHERE status = 'rejected') AS rejected,
+       count(*) FILTER (WHERE status = 'failed') AS failed,
+       sum(n_rows) FILTER (WHERE status = 'loaded') AS rows_loaded,
+       min(finished_at) AS first_finished, max(finished_at) AS last_finished
+FROM d GROUP BY run_id
+"""
