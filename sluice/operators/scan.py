@@ -11,8 +11,8 @@ over a file's lines are computed in two levels instead:
 
 The result equals the one-level window for any blocking, as long as blocks
 follow the order (a row in an earlier block sorts before every row of a later
-block).  Exchanges are shared: the block totals are aggregated from data that
-is already partitioned by (group, block).
+block).  Block totals are a map-side partial aggregate of the input, so each
+pass moves the rows through one shuffle only (the in-block window).
 """
 
 from __future__ import annotations
@@ -42,33 +42,29 @@ def running(
     blk = "_run_blk"
     d = df.withColumn(blk, block)
     part = [*group, blk]
-    w_incl = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    w_excl = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    w_all = Window.partitionBy(*part)
-    tot_cols = []
+    specs = {}
     for out, (kind, value, inclusive) in aggs.items():
         v = F.col(value) if isinstance(value, str) else value
-        f = _COMBINE[kind]
-        d = d.withColumn(f"_in_{out}", f(v).over(w_incl if inclusive else w_excl))
-        d = d.withColumn(f"_bt_{out}", f(v).over(w_all))
-        tot_cols.append(out)
-    totals = d.groupBy(*part).agg(*[F.first(f"_bt_{o}").alias(f"_bt_{o}") for o in tot_cols])
+        specs[out] = (_COMBINE[kind], v, inclusive, kind)
+    # Block totals straight from the input: a partial aggregate, so only one
+    # row per (task, block) crosses the network, not the rows themselves.
+    totals = d.groupBy(*part).agg(*[f(v).alias(f"_bt_{o}") for o, (f, v, _, _) in specs.items()])
     wb = Window.partitionBy(*group).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    for out in tot_cols:
-        kind = aggs[out][0]
-        totals = totals.withColumn(f"_off_{out}", _COMBINE[kind](f"_bt_{out}").over(wb))
-    totals = totals.select(*part, *[f"_off_{o}" for o in tot_cols])
-    d = d.drop(*[f"_bt_{o}" for o in tot_cols]).join(totals, part)
-    for out in tot_cols:
-        kind = aggs[out][0]
-        a, b = F.col(f"_off_{out}"), F.col(f"_in_{out}")
+    offs = totals.select(*part, *[f(f"_bt_{o}").over(wb).alias(f"_off_{o}") for o, (f, _, _, _) in specs.items()])
+    w_incl = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    w_excl = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    for o, (f, v, inclusive, _) in specs.items():
+        d = d.withColumn(f"_in_{o}", f(v).over(w_incl if inclusive else w_excl))
+    d = d.join(offs, part)
+    for o, (_, _, _, kind) in specs.items():
+        a, b = F.col(f"_off_{o}"), F.col(f"_in_{o}")
         if kind == "sum":
             res = F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
         elif kind == "max":
             res = F.greatest(a, b)
         else:
             res = F.least(a, b)
-        d = d.withColumn(out, res).drop(f"_off_{out}", f"_in_{out}")
+        d = d.withColumn(o, res).drop(f"_off_{o}", f"_in_{o}")
     return d.drop(blk)
 
 
