@@ -37,7 +37,7 @@ OUTCOME_COLUMNS = ["object_id", "key", "size", "modified_at", "fmt", "target", "
 def _outcome(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("object_id").cast("bigint"), "key", F.col("size").cast("bigint"), "modified_at", "fmt",
-        F.when(F.col("status") == "loaded", F.col("target")).otherwise(F.col("target")).alias("target"),
+        "target",
         "status", F.col("reason").cast("string"),
         F.col("n_rows").cast("bigint"), F.col("n_bad").cast("bigint"),
     )
@@ -219,7 +219,7 @@ def _sql(spark, lines, files, work_dir, writer: Writer | None):
         .withColumn("reason", F.lit(None).cast("string"))
     )
     path = f"{work_dir}/sql_outcomes"
-    out.select(*[c for c in out.columns]).write.mode("overwrite").parquet(path)
+    out.write.mode("overwrite").parquet(path)
     out = spark.read.parquet(path)
     if writer is not None:
         loaded = out.filter(F.col("status") == "loaded").select("object_id", "target", F.col("_f.columns").alias("_cols"))
