@@ -12,7 +12,6 @@ and byte strings, so no table of the whole corpus is ever sent to a task.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.llm.blocks import pack, unpack
 from sluice.llm.store import Workspace
 from sluice.llm.words import LOWER, row_chunks, text_bytes, word_hashes
 
 DEPTH = 4
-BLOCK_BYTES = 16_000_000
 _PIECE = 4_000_000
 _TABLE = 1 << 26
 WORD, STRING = 0, 1
@@ -66,22 +65,6 @@ def byte_strings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return codes, ids[np.cumsum(keep[:-1]) > 0], offsets + np.arange(n + 1)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of many texts each, compressed."""
-    for batch in batches:
-        offsets = text_bytes(batch.column(1))[1]
-        for a, b in row_chunks(offsets, BLOCK_BYTES):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                out.write_batch(batch.slice(a, b - a))
-            block = int.from_bytes(os.urandom(7))
-            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "texts"])
-
-
-def _unpack(blob: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(blob).read_next_batch()
-
-
 def _sum_by(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     distinct, place = np.unique(keys, return_inverse=True)
     return distinct, *(np.bincount(place, v, len(distinct)).astype(np.int64) for v in values)
@@ -92,7 +75,7 @@ def _block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     and in all texts."""
     for batch in batches:
         for block, blob in zip(batch.column(0), batch.column(1)):
-            texts = _unpack(blob.as_py())
+            texts = unpack(blob.as_py())
             data, offsets = text_bytes(texts.column(1))
             train = ~texts.column(2).to_numpy(zero_copy_only=False)
             words, at = word_hashes(data, offsets)
@@ -232,7 +215,7 @@ def _score_block(trained_tokens: int, distinct_tokens: int):
 
         out = []
         for blob in blocks["texts"]:
-            texts = _unpack(blob.as_py())
+            texts = unpack(blob.as_py())
             data, offsets = text_bytes(texts.column(1))
             held_out = texts.column(2).to_numpy(zero_copy_only=False)
             n = len(held_out)
@@ -269,7 +252,7 @@ def score_texts(documents: DataFrame, folds: int = 5, held_out_fold: int = 1) ->
     kind = documents.schema["doc_id"].dataType.simpleString()
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == held_out_fold, F.lit(False))
     rows = documents.select("doc_id", F.col("text").cast("string"), held_out.alias("held_out"))
-    blocks = space.keep(rows.mapInArrow(_pack, "block long, texts binary"), "blocks")
+    blocks = space.keep(rows.mapInArrow(pack, "block long, texts binary"), "blocks")
     counts = space.keep(
         blocks.mapInArrow(_block_counts, "block long, kind int, key long, trained long, total long"), "counts")
 
