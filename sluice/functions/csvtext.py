@@ -32,7 +32,7 @@ def _unquoted(f: Column) -> Column:
     closed = f.rlike(_CLOSED)
     inner = F.regexp_extract(f, _CLOSED, 1)
     rest = F.regexp_extract(f, _CLOSED, 2)
-    opened = F.replace(F.substring(f, 2, 1 << 30), F.lit('""'), F.lit('"'))
+    opened = F.replace(F.regexp_replace(f, '^"', ""), F.lit('""'), F.lit('"'))
     return F.when(closed, F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(opened)
 
 

@@ -1,12 +1,12 @@
 """CSV files from content lines: records, headers and bound columns.
 
-Records are cut from lines without gathering a file in one place.  Whether a
-line starts a new record depends only on the parity of the double quotes in
-all earlier lines of the file (an odd count means a quoted value is still
-open), so record boundaries come from a running sum -- computed in blocks by
-:func:`sluice.operators.scan.running`, which keeps a single huge file spread
-over many tasks.  Only records that really span several lines are grouped,
-and each such group is one record.
+Records are cut from lines without gathering a file in one place.  A quote
+opens a quoted value only at the start of a field, so for each line it is known
+whether it ends inside a quoted value, once for each way it can begin.  Lines
+are scanned in blocks under both beginnings; the blocks' results, one row each,
+then settle which of the two holds.  A single huge file stays spread over many
+tasks, and its rows are shuffled once.  Only records that really span several
+lines are grouped, and each such group is one record.
 
 Rules: the first record is the header; a leading byte-order mark and a
 trailing carriage return are not data; blank lines outside quotes are skipped;
@@ -15,13 +15,37 @@ every value is a string; an unquoted empty field or ``""`` is null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions import csvtext as C
-from sluice.operators.scan import running
 
 BLOCK_LINES = 4096
+# Whole fields, each with its comma, then a quoted value that does not end.
+_LEFT_OPEN = r'(?s)^(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]++|"")*+$'
+
+
+def ends_open(text: Column, begins_open: bool) -> Column:
+    """Whether a quoted value is still open at the end of a line."""
+    whole = F.concat(F.lit('"'), text) if begins_open else text
+    return F.when(F.contains(text, F.lit('"')), whole.rlike(_LEFT_OPEN)).otherwise(F.lit(begins_open))
+
+
+def _add_open_before(df: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Add ``before_closed`` and ``before_open``: whether a quoted value is open
+    before each row of its group, if the group begins closed or open.
+
+    A row (``after_closed``, ``after_open``: its state afterwards, by the state
+    before) keeps the state, swaps it or sets it.  The state is that of the last
+    row that set one, swapped as often as rows since then did."""
+    earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    swaps = F.coalesce(F.sum((F.col("after_closed") & ~F.col("after_open")).cast("long")).over(earlier), F.lit(0))
+    df = df.withColumn("_swaps", swaps)
+    sets = F.col("after_closed") == F.col("after_open")
+    mark = F.when(sets, F.col(order) * 2 + F.pmod(F.col("after_closed").cast("long") + F.col("_swaps"), F.lit(2)))
+    df = df.withColumn("_set", F.max(mark).over(earlier))
+    state = lambda begin: F.pmod(F.coalesce("_set", F.lit(begin)) + F.col("_swaps"), F.lit(2)) == 1
+    return df.withColumns({"before_closed": state(0), "before_open": state(1)}).drop("_swaps", "_set")
 
 
 def records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -33,33 +57,41 @@ def records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     and ``open_quote`` marks a record whose quote is still open at the end of
     the file.
     """
-    blk = F.floor(F.col("line_no") / F.lit(block_lines))
-    t = lines.select(
+    first = lines.groupBy("object_id").agg(F.min("line_no").alias("_first"))
+    t = F.regexp_replace("text", "\r$", "")
+    rows = lines.join(first, "object_id").select(
         "object_id",
         "line_no",
-        F.regexp_replace("text", "\r$", "").alias("t"),
-    ).withColumn("q", (F.length("t") - F.length(F.replace("t", F.lit('"'), F.lit("")))).cast("long"))
-    p1 = running(
-        t,
-        ["object_id"],
-        ["line_no"],
-        blk,
-        {"qb": ("sum", "q", False), "pos": ("sum", F.lit(1), True)},
+        F.when(F.col("line_no") == F.col("_first"), F.regexp_replace(t, "^\ufeff", "")).otherwise(t).alias("t"),
+        F.floor(F.col("line_no") / F.lit(block_lines)).alias("_block"),
+    )
+    rows = rows.withColumns({"after_closed": ends_open(F.col("t"), False), "after_open": ends_open(F.col("t"), True)})
+    block = ["object_id", "_block"]
+    rows = _add_open_before(rows, block, "line_no")
+    so_far = Window.partitionBy(*block).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    begun = lambda before: F.sum((~F.col(before) & (F.col("t") != "")).cast("long")).over(so_far)
+    rows = rows.withColumns({"_n_closed": begun("before_closed"), "_n_open": begun("before_open")})
+
+    after = lambda before: F.when(F.col(before), F.col("after_open")).otherwise(F.col("after_closed"))
+    blocks = rows.groupBy(*block).agg(
+        F.max_by(after("before_closed"), "line_no").alias("after_closed"),
+        F.max_by(after("before_open"), "line_no").alias("after_open"),
+        F.max("_n_closed").alias("_all_closed"),
+        F.max("_n_open").alias("_all_open"),
     )
-    p1 = (
-        p1.withColumn("t", F.when(F.col("pos") == 1, F.regexp_replace("t", "^\ufeff", "")).otherwise(F.col("t")))
-        .withColumn("open_before", (F.col("qb") % 2) == 1)
-        .withColumn("open_after", ((F.col("qb") + F.col("q")) % 2) == 1)
+    blocks = _add_open_before(blocks, ["object_id"], "_block").withColumnRenamed("before_closed", "_opens")
+    earlier = Window.partitionBy("object_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    n = F.when(F.col("_opens"), F.col("_all_open")).otherwise(F.col("_all_closed"))
+    blocks = blocks.select(*block, "_opens", F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias("_n_before"))
+
+    p2 = (
+        rows.join(blocks, block)
+        .withColumn("open_before", F.when(F.col("_opens"), F.col("before_open")).otherwise(F.col("before_closed")))
+        .withColumn("open_after", after("open_before"))
+        .withColumn("record_no", F.col("_n_before") + F.when(F.col("_opens"), F.col("_n_open")).otherwise(F.col("_n_closed")) - 1)
         .filter(F.col("open_before") | (F.col("t") != ""))
         .withColumn("starts", ~F.col("open_before"))
     )
-    p2 = running(
-        p1,
-        ["object_id"],
-        ["line_no"],
-        blk,
-        {"rec": ("sum", F.col("starts").cast("long"), True)},
-    ).withColumn("record_no", F.col("rec") - 1)
     single = F.col("starts") & ~F.col("open_after")
     one_line = p2.filter(single).select(
         "object_id",

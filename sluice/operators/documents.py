@@ -33,9 +33,12 @@ def texts(lines: DataFrame) -> DataFrame:
 
 def is_one_json_value(text) -> Column:
     """True when the text, surrounding white space aside, is exactly one JSON
-    value (wrapping it in brackets must give an array of length one)."""
+    value.  In brackets it must be an array of length one, and with another
+    value behind it one of length two: text after a complete value would hide
+    the second."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1, F.lit(False))
+    size = lambda end: F.json_array_length(F.concat(F.lit("["), t, F.lit(end)))
+    return F.coalesce((size("]") == 1) & (size(",0]") == 2), F.lit(False))
 
 
 def json_shape(text) -> Column:

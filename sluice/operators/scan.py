@@ -55,7 +55,10 @@ def running(
     w_excl = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     for o, (f, v, inclusive, _) in specs.items():
         d = d.withColumn(f"_in_{o}", f(v).over(w_incl if inclusive else w_excl))
-    d = d.join(offs, part)
+    # Null group keys are groups too.
+    offs = offs.select(*[F.col(c).alias(f"_key_{c}") for c in part], *[f"_off_{o}" for o in specs])
+    same = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in part]
+    d = d.join(offs, same).drop(*[f"_key_{c}" for c in part])
     for o, (_, _, _, kind) in specs.items():
         a, b = F.col(f"_off_{o}"), F.col(f"_in_{o}")
         if kind == "sum":
@@ -93,7 +96,9 @@ def kth_smallest(
         F.floor(F.col(value) / F.lit(block_width)),
         {"_cum": ("sum", "_cnt", True)},
     )
-    cum = cum.join(sizes, group)
+    sizes = sizes.select(*[F.col(c).alias(f"_key_{c}") for c in group], "n")
+    same = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in group]
+    cum = cum.join(sizes, same).drop(*[f"_key_{c}" for c in group])
     picks = []
     for out, rank in ranks.items():
         picks.append(F.min(F.when(F.col("_cum") >= rank, F.col(value))).alias(out))

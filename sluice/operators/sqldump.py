@@ -103,7 +103,7 @@ def literal_kind(v: Column) -> Column:
 
 def literal_value(v: Column) -> Column:
     """The value of a literal: unquoted text, the number as written, or null."""
-    inner = F.substring(v, 2, 1 << 30)
+    inner = F.regexp_replace(v, "^'", "")
     inner = F.regexp_replace(inner, "'$", "")
     return (
         F.when(v.rlike(_QUOTED), F.replace(inner, F.lit("''"), F.lit("'")))

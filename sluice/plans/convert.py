@@ -12,15 +12,16 @@ files to read; ``rejected`` or ``missing`` otherwise).  :func:`convert`
 3. returns the outcomes, persisted in the run folder so the report does not
    re-read the landing content.
 
-Parsed CSV records are written once to the run folder and read back, so the
-outcome counts and the Parquet writes share one parse of the content.
+Parsed records are written once to the run folder, in one part for each column
+list, and every Parquet write reads its own part only.  Jobs that only count
+write no records.  Nothing but the outcomes stays in the run folder.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import csv as CSV
@@ -28,6 +29,7 @@ from sluice.operators import documents as D
 from sluice.operators import sqldump as S
 from sluice.plans import doc_reports as DR
 from sluice.plans import ledger as LG
+from sluice.session import new_run_id
 from sluice.sources import fs
 from sluice.sources import landing as L
 
@@ -62,7 +64,7 @@ class Writer:
     def __init__(self, spark: SparkSession, bronze_root: str, work_dir: str):
         self.spark = spark
         self.bronze_root = bronze_root.rstrip("/")
-        self.staging = f"{work_dir}/staging"
+        self.staging = f"{work_dir}/staging-{new_run_id()}"  # a repeated run starts afresh
         self.n = 0
 
     def stage(self, rows: DataFrame) -> None:
@@ -104,32 +106,46 @@ def _check_ids(loaded: DataFrame) -> None:
         raise RuntimeError("target ids collide; cannot stage this batch")
 
 
+def _by_columns(spark, rows: DataFrame, columns: str, path: str):
+    """Write ``rows`` in one part for each value of ``columns`` and yield that
+    value with the part read back.  Column lists are far fewer than files."""
+    marked = rows.withColumn("_part", F.xxhash64(columns))
+    marked.write.mode("overwrite").partitionBy("_part").parquet(path)
+    schema = marked.drop("_part").schema
+    found = spark.read.schema(marked.schema).parquet(path).select("_part", columns).distinct().collect()
+    if len({r["_part"] for r in found}) < len(found):
+        raise RuntimeError("column lists collide; cannot stage this batch")
+    for r in found:
+        yield r[columns], spark.read.schema(schema).parquet(f"{path}/_part={r['_part']}")
+
+
 def _csv(spark, lines, files, work_dir, writer: Writer | None):
     recs = CSV.records(L.content_of(lines, files))
-    data = CSV.data_records(recs).select("object_id", "record_no", "values", "header")
-    path = f"{work_dir}/csv_records"
-    data.write.mode("overwrite").parquet(path)
-    data = spark.read.parquet(path)
-    counts = data.groupBy("object_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    out = (
+    if writer is None:
+        counts = CSV.record_counts(recs).withColumnRenamed("n_records", "n_rows")
+    else:
+        data = CSV.data_records(recs).join(files.select("object_id", "target"), "object_id")
+        data = data.select("object_id", "target", "values", "header")
+        path = f"{work_dir}/records"
+        for h, part in _by_columns(spark, data, "header", path):
+            names = unique_names(h)
+            writer.stage(_with_tid(part).select("_tid", *[F.get("values", i).alias(n) for i, n in enumerate(names)]))
+        counts = spark.read.schema(data.schema).parquet(path).groupBy("object_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    return (
         files.join(counts, "object_id", "left")
         .withColumn("n_rows", F.coalesce("n_rows", F.lit(0)))
         .withColumn("status", F.when(F.col("n_rows") > 0, F.lit("loaded")).otherwise(F.lit("empty")))
         .withColumn("reason", F.lit(None).cast("string"))
         .withColumn("n_bad", F.lit(None).cast("bigint"))
     )
-    if writer is not None:
-        loaded = out.filter(F.col("status") == "loaded").select("object_id", "target")
-        rows = data.join(loaded, "object_id")
-        headers = [list(r["header"]) for r in rows.select("header").distinct().collect()]
-        for h in headers:
-            names = unique_names(h)
-            part = rows.filter(F.col("header") == F.array(*[F.lit(x) for x in h]))
-            part = _with_tid(part).select(
-                "_tid", *[F.get("values", i).alias(n) for i, n in enumerate(names)]
-            )
-            writer.stage(part)
-    return out
+
+
+def record_schema(record: str) -> Column:
+    """Aggregate: the schema that all of a file's JSON records fit.  A field
+    with values of different kinds, or with nulls only, is text."""
+    found = F.schema_of_variant_agg(F.parse_json(record))
+    found = F.regexp_replace(found, "OBJECT<", "STRUCT<")
+    return F.regexp_replace(found, r"(?<=[:<] ?)(?:VARIANT|VOID)(?=[,>]|$)", "STRING")
 
 
 def _json(spark, lines, files, work_dir, writer: Writer | None):
@@ -154,12 +170,12 @@ def _json(spark, lines, files, work_dir, writer: Writer | None):
     if writer is not None:
         loaded = out.filter(F.col("status") == "loaded").join(files.select("object_id", "target"), "object_id")
         el = loaded.select("target", F.explode(D.json_elements("text")).alias("record"))
-        scratch = f"{work_dir}/json_records"
-        el.select("record").write.mode("overwrite").text(scratch)
-        schema = spark.read.json(scratch).schema
-        if len(schema.fields):
-            parsed = _with_tid(el).select("_tid", F.from_json("record", schema).alias("_r")).select("_tid", "_r.*")
-            writer.stage(parsed)
+        schemas = el.groupBy("target").agg(record_schema("record").alias("schema"))
+        for schema, part in _by_columns(spark, el.join(schemas, "target"), "schema", f"{work_dir}/records"):
+            if schema.startswith("STRUCT<") and schema != "STRUCT<>":
+                writer.stage(_with_tid(part).select("_tid", F.from_json("record", schema).alias("_r")).select("_tid", "_r.*"))
+            else:  # elements that are not objects
+                writer.stage(_with_tid(part).select("_tid", F.col("record").alias("value")))
     return files.join(out.drop("text"), "object_id")
 
 
@@ -208,7 +224,11 @@ def _sql(spark, lines, files, work_dir, writer: Writer | None):
         F.count(F.when(F.col("_p").isNotNull(), 1)).alias("n_bad")
     )
     tup = S.tuples(mine).withColumn("_p", S.tuple_problem()).filter(F.col("_p").isNull())
-    good = tup.groupBy("object_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    # A file's columns: every name of its good statements, in order of appearance.
+    lists = tup.groupBy("object_id", "columns").agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("line_no"))
+    good = lists.groupBy("object_id").agg(
+        F.sum("n").alias("n_rows"), F.sort_array(F.collect_list(F.struct("line_no", "columns"))).alias("_l")
+    ).select("object_id", "n_rows", F.array_distinct(F.flatten("_l.columns")).alias("_cols"))
     out = (
         files.join(good, "object_id", "left")
         .join(bad_st, "object_id", "left")
@@ -222,20 +242,13 @@ def _sql(spark, lines, files, work_dir, writer: Writer | None):
     out.write.mode("overwrite").parquet(path)
     out = spark.read.parquet(path)
     if writer is not None:
-        loaded = out.filter(F.col("status") == "loaded").select("object_id", "target", F.col("_f.columns").alias("_cols"))
-        rows = tup.join(loaded, "object_id")
-        for r in loaded.select("_cols").distinct().collect():
-            cols = list(r["_cols"] or [])
-            if not cols:
-                continue
-            names = unique_names(cols)
-            part = rows.filter(F.col("_cols") == F.array(*[F.lit(c) for c in cols]))
-            part = _with_tid(part).select(
-                "_tid",
-                *[F.get("vals", (F.array_position("columns", F.lit(c)) - 1).cast("int")).alias(n) for c, n in zip(cols, names)],
-            )
-            writer.stage(part)
-    return out.drop("_f")
+        loaded = out.filter(F.col("status") == "loaded").select("object_id", "target", "_cols")
+        rows = tup.join(loaded, "object_id").select("target", "columns", "vals", "_cols")
+        for cols, part in _by_columns(spark, rows, "_cols", f"{work_dir}/records"):
+            place = lambda c: (F.array_position("columns", F.lit(c)) - 1).cast("int")
+            writer.stage(_with_tid(part).select(
+                "_tid", *[F.when(place(c) >= 0, F.get("vals", place(c))).alias(n) for c, n in zip(cols, unique_names(cols))]))
+    return out.drop("_f", "_cols")
 
 
 def convert(
@@ -274,6 +287,8 @@ def convert(
         loaded = out.filter(F.col("status") == "loaded")
         _check_ids(loaded)
         writer.publish(_with_tid(loaded))
+    for name in ("plan", "csv", "json", "xml", "sql"):
+        fs.delete_own(spark, f"{work_dir}/{name}")
     return out
 
 

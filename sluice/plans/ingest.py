@@ -170,10 +170,19 @@ def default_keys(current: DataFrame, date_part: str = "2026/Mar/10") -> DataFram
 
 
 def keys_plan(current: DataFrame, keys: DataFrame) -> DataFrame:
-    """Resolve named keys to current objects; unknown keys are ``missing``."""
+    """Resolve named keys to current objects; unknown keys are ``missing``, and
+    keys that would write the same target are all rejected."""
     named = keys.select("key").distinct()
     j = named.join(current, "key", "left")
     planned = entity_plan(j, formats=tuple(K.FORMATS))
+    marked = M.mark_collisions(planned.filter(F.col("target").isNotNull()).select("key", "target").distinct())
+    clash = marked.filter("collides").select("key", F.lit("target_collision").alias("_clash"))
+    planned = (
+        planned.join(clash, "key", "left")
+        .withColumn("reason", F.coalesce("reason", "_clash"))
+        .withColumn("status", F.when(F.col("_clash").isNotNull(), F.lit("rejected")).otherwise(F.col("status")))
+        .drop("_clash")
+    )
     return planned.withColumn(
         "status", F.when(F.col("object_id").isNull(), F.lit("missing")).otherwise(F.col("status"))
     ).withColumn("reason", F.when(F.col("object_id").isNull(), F.lit(None).cast("string")).otherwise(F.col("reason"))).withColumn(

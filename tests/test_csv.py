@@ -1,6 +1,7 @@
 import csv
 import io
 
+from sluice.functions import csvtext as C
 from sluice.operators import csv as CSV
 
 
@@ -64,3 +65,23 @@ def test_open_quote_flagged(spark):
     recs = CSV.records(_lines(spark, {5: ["a,b", "1,2", '3,"x']}))
     flags = {r.record_no: r.open_quote for r in recs.collect()}
     assert flags == {0: False, 1: False, 2: True}
+
+
+def test_records_agree_with_the_csv_module(spark):
+    """Quotes open a value only at the start of a field, also where a block of
+    lines ends within one."""
+    import csv
+    import io
+
+    files = {
+        1: ['a,b', '1,5" pipe', '2,6', '3,7'],
+        2: ['a,b', '"x', 'y, ""z""', '",1', 'p"q,"r', '', '"",s"', 't,u'],
+        3: ['﻿"h,1",b', '"a"b"c,2', '",",""', '"', '"', ',"', 'end",3'],
+    }
+    lines = spark.createDataFrame([(k, i, t) for k, v in files.items() for i, t in enumerate(v)], "object_id long, line_no long, text string")
+    for block_lines in (1, 2, 3, 100):
+        found = CSV.records(lines, block_lines).withColumn("v", C.values("raw")).orderBy("object_id", "record_no").collect()
+        for k, v in files.items():
+            text = "\n".join(v).removeprefix("﻿")
+            expected = [[x or None for x in r] for r in csv.reader(io.StringIO(text)) if r]
+            assert [r.v for r in found if r.object_id == k] == expected
