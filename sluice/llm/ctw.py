@@ -24,8 +24,8 @@ from sluice.llm.store import Workspace
 from sluice.llm.words import LOWER, row_chunks, text_bytes, word_hashes
 
 DEPTH = 4
-_PIECE = 4_000_000
-_TABLE = 1 << 26
+_PIECE = 1_000_000  # bytes whose strings are ranked at once; bounds the working memory
+_TABLE = 1 << 24
 WORD, STRING = 0, 1
 END = np.uint64(0x5EED0E4DD0C5)  # the token that ends a text
 _HALF = np.log(0.5)
