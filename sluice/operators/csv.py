@@ -120,12 +120,12 @@ def headers(recs: DataFrame) -> DataFrame:
     return recs.filter(F.col("record_no") == 0).select("object_id", C.names("raw").alias("header"))
 
 
-def data_records(recs: DataFrame, hdrs: DataFrame | None = None) -> DataFrame:
-    """Data records with their values and their file's header:
+def data_records(recs: DataFrame, hdrs: DataFrame | None = None, first: int = 1) -> DataFrame:
+    """Data records (from ``first`` = 0 on with the header record too) with their values and their file's header:
     ``object_id, record_no, first_line_no, raw, open_quote, values, header,
     n_fields, n_expected``."""
     hdrs = headers(recs) if hdrs is None else hdrs
-    d = recs.filter(F.col("record_no") >= 1).withColumn("values", C.values("raw"))
+    d = recs.filter(F.col("record_no") >= first).withColumn("values", C.values("raw"))
     return (
         d.join(hdrs, "object_id")
         .withColumn("n_fields", F.size("values"))

@@ -68,24 +68,29 @@ def json_line_flags(lines: DataFrame) -> DataFrame:
 
 
 ROW_TAG = "row"
+_CDATA = r"<!\[CDATA\[.*?\]\]>"
+_COMMENT = "<!--.*?-->"
 
 
 def row_elements(text, tag: str = ROW_TAG) -> Column:
-    """The ``<tag>`` elements of a document, as text, at any depth."""
+    """The ``<tag>`` elements of a document, as text, at any depth.  Comments
+    are no content, and a ``>`` in an attribute does not end the tag.  Of
+    elements inside each other the innermost counts."""
     t = F.col(text) if isinstance(text, str) else text
-    pat = rf"(?s)<{tag}(?:\s[^>]*)?/>|<{tag}(?:\s[^>]*)?>.*?</{tag}\s*>"
-    return F.regexp_extract_all(t, F.lit(pat), 0)
+    opening = rf"""<{tag}(?=[\s/>])(?:"[^"]*+"|'[^']*+'|[^>"'])*+>"""
+    content = rf"(?:{_CDATA}|[^<]++|<(?!/?{tag}[\s/>]))*+"
+    pat = rf"(?s){opening}(?:(?<=/>)|{content}</{tag}\s*>)"
+    return F.regexp_extract_all(F.regexp_replace(t, rf"(?s)({_CDATA})|{_COMMENT}", "$1"), F.lit(pat), 0)
 
 
 def row_openings(text, tag: str = ROW_TAG) -> Column:
     """How many ``<tag>`` elements are opened in the document."""
-    t = F.col(text) if isinstance(text, str) else text
+    t = F.regexp_replace(text, rf"(?s){_CDATA}|{_COMMENT}", "")
     return F.size(F.regexp_extract_all(t, F.lit(rf"<{tag}(?=[\s>/])"), 0))
 
 
 def row_well_formed(element, tag: str = ROW_TAG) -> Column:
-    """True when an extracted element parses as XML and holds one row."""
+    """True when an extracted element parses as XML."""
     e = F.col(element) if isinstance(element, str) else element
     parsed = F.from_xml(e, "_corrupt_record string", {"mode": "PERMISSIVE", "rowTag": tag})
-    one = F.size(F.regexp_extract_all(e, F.lit(rf"<{tag}(?=[\s>/])"), 0)) == 1
-    return one & parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    return parsed.isNotNull() & parsed["_corrupt_record"].isNull()

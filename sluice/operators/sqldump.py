@@ -24,22 +24,6 @@ from pyspark.sql import functions as F
 _Q = r"'(?:[^']++|'')*+'"  # a quoted string with doubled quotes
 
 
-def _group(depth: int) -> str:
-    """A parenthesised group, quotes respected, nesting up to ``depth``."""
-    inner = rf"(?:{_Q}|[^'()])"
-    g = rf"\({inner}*+\)"
-    for _ in range(depth):
-        g = rf"\((?:{_Q}|{g}|[^'()])*+\)"
-    return g
-
-
-_TUPLE = _group(3)
-# The whole values text: tuples separated by commas, an optional semicolon.
-_TUPLE_LIST = rf"^{_TUPLE}(?:\s*,\s*{_TUPLE})*+\s*;?$"
-# A tuple's content (group 1), for extraction at the top level.
-_TUPLE_INNER = rf"\(((?:{_Q}|{_group(2)}|[^'()])*+)\)"
-# One value inside a tuple, preceded by its comma (see ``tokens``).
-_TOKEN = rf",((?:{_Q}|{_group(2)}|[^,'()])*+)"
 _NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 _QUOTED = rf"^{_Q}$"
 _STATEMENT = r"(?i)^insert\s+into\s"
@@ -55,6 +39,45 @@ def _strip(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def _depth(text: Column) -> Column:
+    """How deep parentheses nest in a text, those in quotes aside."""
+    marks = F.regexp_replace(text, rf"{_Q}|[^'()]++|'", "")
+
+    def step(acc, mark):
+        now = F.greatest(acc["now"] + F.when(mark == "(", 1).when(mark == ")", -1).otherwise(0), F.lit(0))
+        return F.struct(now.alias("now"), F.greatest(acc["most"], now).alias("most"))
+
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
+    scanned = F.aggregate(F.split(marks, ""), start, step, lambda acc: acc["most"])
+    return F.when(marks.contains("(("), scanned).when(marks.contains("("), F.lit(1)).otherwise(F.lit(0))
+
+
+def _inside(levels: Column) -> Column:
+    """Pattern of a text whose parentheses nest up to ``levels`` deep."""
+    levels = F.greatest(levels, F.lit(0))
+    return F.concat(
+        F.repeat(F.lit(rf"(?:{_Q}|\("), levels), F.lit(rf"(?:{_Q}|[^'()])*+"), F.repeat(F.lit(r"\)|[^'()])*+"), levels)
+    )
+
+
+def _is_tuple_list(text: Column) -> Column:
+    """The whole text is tuples separated by commas and an optional semicolon."""
+    one = F.concat(F.lit(r"\("), _inside(_depth(text) - 1), F.lit(r"\)"))
+    return F.rlike(text, F.concat(F.lit("^"), one, F.lit(r"(?:\s*,\s*"), one, F.lit(r")*+\s*;?$")))
+
+
+def _tuple_texts(text: Column) -> Column:
+    """What stands between the parentheses of each top-level group."""
+    return F.regexp_extract_all(text, F.concat(F.lit(r"\(("), _inside(_depth(text) - 1), F.lit(r")\)")), 1)
+
+
+def _tokens(tuple_text: Column) -> Column:
+    """The values of one tuple as written, trimmed.  Each is matched with the
+    comma before it, so that empty ones count."""
+    value = F.concat(F.lit(rf",((?:{_Q}|\("), _inside(_depth(tuple_text) - 1), F.lit(r"\)|[^,'()])*+)"))
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), tuple_text), value, 1), _strip)
+
+
 def _unident(c: Column) -> Column:
     return F.regexp_replace(_strip(c), _IDENT_QUOTES, "")
 
@@ -119,16 +142,12 @@ def tuples(stmts: DataFrame) -> DataFrame:
     A statement whose values text is not a tuple list still gives one row
     (``tuple_no`` 1, no tokens) so it can be reported."""
     vt = F.coalesce(F.col("values_text"), F.lit(""))
-    is_list = vt.rlike(_TUPLE_LIST)
-    inner = F.regexp_extract_all(vt, F.lit(_TUPLE_INNER), 1)
-    arr = F.when(is_list, inner).otherwise(F.array(F.lit(None).cast("string")))
+    is_list = _is_tuple_list(vt)
+    arr = F.when(is_list, _tuple_texts(vt)).otherwise(F.array(F.lit(None).cast("string")))
     x = stmts.withColumn("is_list", is_list).select("*", F.posexplode(arr).alias("_pos", "_inner"))
-    toks = F.transform(
-        F.regexp_extract_all(F.concat(F.lit(","), F.col("_inner")), F.lit(_TOKEN), 1), _strip
-    )
     return (
         x.withColumn("tuple_no", (F.col("_pos") + 1).cast("int"))
-        .withColumn("tokens", F.when(F.col("is_list"), toks))
+        .withColumn("tokens", F.when(F.col("is_list"), _tokens(F.col("_inner"))))
         .withColumn("kinds", F.transform("tokens", literal_kind))
         .withColumn("vals", F.transform("tokens", literal_value))
         .drop("_pos", "_inner")
@@ -149,7 +168,7 @@ def top_level_groups(values_text) -> Column:
     """Number of parenthesised groups at the top level of a values text,
     parentheses inside quoted strings ignored."""
     v = F.col(values_text) if isinstance(values_text, str) else values_text
-    return F.size(F.regexp_extract_all(F.coalesce(v, F.lit("")), F.lit(_TUPLE_INNER), 0))
+    return F.size(_tuple_texts(F.coalesce(v, F.lit(""))))
 
 
 def value_of(column: str) -> Column:
@@ -159,12 +178,7 @@ def value_of(column: str) -> Column:
 
 def statement_tokens(values_text="values_text") -> Column:
     """Tokens of every top-level tuple: ``array<array<string>>``."""
-    v = F.coalesce(F.col(values_text), F.lit(""))
-    inner = F.regexp_extract_all(v, F.lit(_TUPLE_INNER), 1)
-    return F.transform(
-        inner,
-        lambda t: F.transform(F.regexp_extract_all(F.concat(F.lit(","), t), F.lit(_TOKEN), 1), _strip),
-    )
+    return F.transform(_tuple_texts(F.coalesce(F.col(values_text), F.lit(""))), _tokens)
 
 
 def statement_problem() -> Column:
@@ -174,7 +188,7 @@ def statement_problem() -> Column:
     toks = statement_tokens()
     return (
         F.when(F.col("columns").isNull(), F.lit("no_column_list"))
-        .when(~v.rlike(_TUPLE_LIST), F.lit("not_tuples"))
+        .when(~_is_tuple_list(v), F.lit("not_tuples"))
         .when(F.exists(toks, lambda tk: F.exists(tk, lambda x: literal_kind(x).isNull())), F.lit("non_literal"))
         .when(F.exists(toks, lambda tk: F.size(tk) != F.size("columns")), F.lit("count_mismatch"))
     )

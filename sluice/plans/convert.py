@@ -14,7 +14,9 @@ files to read; ``rejected`` or ``missing`` otherwise).  :func:`convert`
 
 Parsed records are written once to the run folder, in one part for each column
 list, and every Parquet write reads its own part only.  Jobs that only count
-write no records.  Nothing but the outcomes stays in the run folder.
+write no records.  Nothing but the outcomes stays in the run folder, and beside
+them ``bad_statements``: the SQL statements that gave no records, with file, line,
+text and cause.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.operators import csv as CSV
 from sluice.operators import documents as D
@@ -45,13 +48,13 @@ def _outcome(df: DataFrame) -> DataFrame:
     )
 
 
-def unique_names(names: list[str]) -> list[str]:
-    """Parquet column names for a header: blank names become ``_c<i>`` and
-    repeated names (ignoring case) get their position appended."""
-    out, seen = [], set()
+def unique_names(names: list[str], taken: list[str] = ()) -> list[str]:
+    """Parquet column names for a header: blank names become ``_c<i>``; names
+    that are repeated (ignoring case) or ``taken`` get their position appended."""
+    out, seen = [], set(taken)
     for i, n in enumerate(names):
         name = n if n.strip() else f"_c{i}"
-        if name.lower() in seen:
+        while name.lower() in seen:
             name = f"{name}{i}"
         seen.add(name.lower())
         out.append(name)
@@ -65,7 +68,9 @@ class Writer:
         self.spark = spark
         self.bronze_root = bronze_root.rstrip("/")
         self.staging = f"{work_dir}/staging-{new_run_id()}"  # a repeated run starts afresh
+        self.bad_statements = f"{work_dir}/bad_statements"
         self.n = 0
+        self.empty = []  # (staged file, target)
 
     def stage(self, rows: DataFrame) -> None:
         """``rows`` carries ``_tid`` (target id); one task per target writes
@@ -78,6 +83,14 @@ class Writer:
             .parquet(f"{self.staging}/part-{self.n:04d}")
         )
 
+    def stage_empty(self, names: list[str], targets: list[str]) -> None:
+        """One file without rows, to be published at each of ``targets``."""
+        path = f"{self.staging}/empty-{new_run_id()}"
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        self.spark.createDataFrame([], schema).coalesce(1).write.parquet(path)
+        (name,) = [f for f in fs.list_names(self.spark, path) if f.endswith(".parquet")]
+        self.empty += [(f"{path}/{name}", t) for t in targets]
+
     def publish(self, targets: DataFrame) -> None:
         """Move each staged file to ``<bronze_root>/<target>``.  ``targets``
         maps ``_tid`` to ``target``; only paths reach the driver."""
@@ -93,6 +106,8 @@ class Writer:
                     raise RuntimeError(f"expected one staged file in {base}/{sub}, found {len(files)}")
                 target = mapping[int(m.group(1))]
                 fs.rename(self.spark, f"{base}/{sub}/{files[0]}", f"{self.bronze_root}/{target}")
+        for staged, target in self.empty:
+            fs.copy(self.spark, staged, f"{self.bronze_root}/{target}")
         fs.delete_own(self.spark, self.staging)
 
 
@@ -106,7 +121,7 @@ def _check_ids(loaded: DataFrame) -> None:
         raise RuntimeError("target ids collide; cannot stage this batch")
 
 
-def _by_columns(spark, rows: DataFrame, columns: str, path: str):
+def by_columns(spark, rows: DataFrame, columns: str, path: str):
     """Write ``rows`` in one part for each value of ``columns`` and yield that
     value with the part read back.  Column lists are far fewer than files."""
     marked = rows.withColumn("_part", F.xxhash64(columns))
@@ -119,18 +134,23 @@ def _by_columns(spark, rows: DataFrame, columns: str, path: str):
         yield r[columns], spark.read.schema(schema).parquet(f"{path}/_part={r['_part']}")
 
 
-def _csv(spark, lines, files, work_dir, writer: Writer | None):
+def _csv(spark, lines, files, work_dir, writer: Writer | None, header_only: bool = False):
     recs = CSV.records(L.content_of(lines, files))
     if writer is None:
         counts = CSV.record_counts(recs).withColumnRenamed("n_records", "n_rows")
     else:
-        data = CSV.data_records(recs).join(files.select("object_id", "target"), "object_id")
-        data = data.select("object_id", "target", "values", "header")
+        data = CSV.data_records(recs, first=0).join(files.select("object_id", "target"), "object_id")
+        data = data.select("object_id", "target", "record_no", "values", "header")
         path = f"{work_dir}/records"
-        for h, part in _by_columns(spark, data, "header", path):
-            names = unique_names(h)
-            writer.stage(_with_tid(part).select("_tid", *[F.get("values", i).alias(n) for i, n in enumerate(names)]))
-        counts = spark.read.schema(data.schema).parquet(path).groupBy("object_id").agg(F.count(F.lit(1)).alias("n_rows"))
+        for h, part in by_columns(spark, data, "header", path):
+            rows = _with_tid(part.filter(F.col("record_no") > 0))
+            writer.stage(rows.select("_tid", *[F.get("values", i).alias(n) for i, n in enumerate(unique_names(h))]))
+        written = spark.read.schema(data.schema).parquet(path)
+        counts = written.groupBy("object_id").agg(F.count(F.when(F.col("record_no") > 0, 1)).alias("n_rows"))
+        if header_only:
+            bare = written.filter(F.col("record_no") == 0).join(counts.filter(F.col("n_rows") == 0), "object_id")
+            for r in bare.groupBy("header").agg(F.collect_list("target").alias("targets")).collect():
+                writer.stage_empty(unique_names(r["header"]), r["targets"])
     return (
         files.join(counts, "object_id", "left")
         .withColumn("n_rows", F.coalesce("n_rows", F.lit(0)))
@@ -171,7 +191,7 @@ def _json(spark, lines, files, work_dir, writer: Writer | None):
         loaded = out.filter(F.col("status") == "loaded").join(files.select("object_id", "target"), "object_id")
         el = loaded.select("target", F.explode(D.json_elements("text")).alias("record"))
         schemas = el.groupBy("target").agg(record_schema("record").alias("schema"))
-        for schema, part in _by_columns(spark, el.join(schemas, "target"), "schema", f"{work_dir}/records"):
+        for schema, part in by_columns(spark, el.join(schemas, "target"), "schema", f"{work_dir}/records"):
             if schema.startswith("STRUCT<") and schema != "STRUCT<>":
                 writer.stage(_with_tid(part).select("_tid", F.from_json("record", schema).alias("_r")).select("_tid", "_r.*"))
             else:  # elements that are not objects
@@ -207,22 +227,23 @@ def _xml(spark, lines, files, work_dir, writer: Writer | None, tag: str = D.ROW_
         schema = spark.read.format("xml").option("rowTag", tag).load(scratch).schema
         fields = [f for f in schema.fields if f.name != "_corrupt_record"]
         if fields:
-            from pyspark.sql.types import StructType
-
             parsed = _with_tid(el).select(
-                "_tid", F.from_xml("record", StructType(fields), {"rowTag": tag}).alias("_r")
+                "_tid", F.from_xml("record", T.StructType(fields), {"rowTag": tag}).alias("_r")
             ).select("_tid", "_r.*")
             writer.stage(parsed)
     return files.join(out.drop("elements"), "object_id")
 
 
 def _sql(spark, lines, files, work_dir, writer: Writer | None):
-    st = S.statements(L.content_of(lines, files))
+    st = S.statements(L.content_of(lines, files).withColumn("raw", F.col("text")))
     first = st.groupBy("object_id").agg(F.min_by(F.struct("table_name", "columns"), "line_no").alias("_f"))
     mine = st.join(first, "object_id").filter(F.lower("table_name") == F.lower(F.col("_f.table_name")))
-    bad_st = mine.withColumn("_p", S.statement_problem()).groupBy("object_id").agg(
-        F.count(F.when(F.col("_p").isNotNull(), 1)).alias("n_bad")
-    )
+    bad = mine.withColumn("cause", S.statement_problem()).filter(F.col("cause").isNotNull())
+    if writer is not None:
+        bad = bad.join(files.select("object_id", "key"), "object_id").select("object_id", "key", "line_no", "raw", "cause")
+        bad.write.mode("overwrite").parquet(writer.bad_statements)
+        bad = spark.read.schema(bad.schema).parquet(writer.bad_statements)
+    bad_st = bad.groupBy("object_id").agg(F.count(F.lit(1)).alias("n_bad"))
     tup = S.tuples(mine).withColumn("_p", S.tuple_problem()).filter(F.col("_p").isNull())
     # A file's columns: every name of its good statements, in order of appearance.
     lists = tup.groupBy("object_id", "columns").agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("line_no"))
@@ -244,7 +265,7 @@ def _sql(spark, lines, files, work_dir, writer: Writer | None):
     if writer is not None:
         loaded = out.filter(F.col("status") == "loaded").select("object_id", "target", "_cols")
         rows = tup.join(loaded, "object_id").select("target", "columns", "vals", "_cols")
-        for cols, part in _by_columns(spark, rows, "_cols", f"{work_dir}/records"):
+        for cols, part in by_columns(spark, rows, "_cols", f"{work_dir}/records"):
             place = lambda c: (F.array_position("columns", F.lit(c)) - 1).cast("int")
             writer.stage(_with_tid(part).select(
                 "_tid", *[F.when(place(c) >= 0, F.get("vals", place(c))).alias(n) for c, n in zip(cols, unique_names(cols))]))
@@ -257,9 +278,11 @@ def convert(
     plan: DataFrame,
     bronze_root: str | None,
     work_dir: str,
+    header_only: bool = False,
 ) -> DataFrame:
     """Work out outcomes for ``plan`` and, when ``bronze_root`` is given,
-    write every loaded file to ``<bronze_root>/<target>``.  Returns outcomes
+    write every loaded file to ``<bronze_root>/<target>``.  With ``header_only``
+    a CSV file without records gives a file without rows.  Returns outcomes
     (``OUTCOME_COLUMNS``) read back from the run folder."""
     lines = L.read_table(spark, tables_dir, L.LINES)
     plan_path = f"{work_dir}/plan"
@@ -276,7 +299,8 @@ def convert(
         files = todo.filter(F.col("fmt") == fmt)
         if files.limit(1).count() == 0:
             continue
-        parts.append(_outcome(fn(spark, lines, files, f"{work_dir}/{fmt}", writer)))
+        extra = {"header_only": header_only} if fmt == "csv" else {}
+        parts.append(_outcome(fn(spark, lines, files, f"{work_dir}/{fmt}", writer, **extra)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -11,9 +11,7 @@ used, so repeated runs never overwrite each other by accident.
 
 from __future__ import annotations
 
-import datetime as _dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions import keys as K
@@ -41,30 +39,33 @@ def _current(spark, tables_dir) -> DataFrame:
     return L.current_objects(L.read_table(spark, tables_dir, L.OBJECTS))
 
 
-def _finish(spark, tables_dir, plan, run: Run, attempt=None) -> DataFrame:
-    out = CV.convert(spark, tables_dir, plan, run.bronze_root, run.work)
-    LG.append(run.ledger_path, CV.ledger_rows(out, run.run_id, attempt))
+def _finish(spark, tables_dir, plan, run: Run, attempt=None, header_only: bool = False) -> DataFrame:
+    out = CV.convert(spark, tables_dir, plan, run.bronze_root, run.work, header_only)
+    LG.append(run.ledger_path, CV.ledger_rows(out, run.run_id, attempt), run.run_id)
     return out
 
 
 # ---------------------------------------------------------------- daily layout
 
 
-def daily_plan(current: DataFrame, fmt: str, day) -> DataFrame:
-    """Files of one day's ``<fmt>_files/Full_load/`` drop with their targets;
-    two files of the drop sharing a target are both rejected.  For XML the
-    same day's CSV drop shares the target folder and counts for collisions."""
-    def pick(f):
-        return M.select_daily_drop(current, f, day).withColumn("fmt", F.lit(f)).withColumn(
-            "target", K.daily_target("key", F.lit(f))
-        )
-
-    sel = pick(fmt)
-    universe = sel.unionByName(pick("csv")) if fmt == "xml" else sel
-    marked = M.mark_collisions(universe.select("key", "target").distinct())
-    clash = marked.filter("collides").select("key").withColumn("_clash", F.lit(True))
+def daily_plan(current: DataFrame, formats, first, last) -> DataFrame:
+    """Files of the ``<fmt>_files/Full_load/`` drops from ``first`` to ``last``
+    with their targets.  Files of one format and day that share a target are all
+    rejected.  XML shares its target folder with the day's CSV drop, so an XML
+    file is also rejected for a CSV file of the same name."""
+    p = K.parts("key")
+    drops = (
+        current.withColumn("fmt", M.key_format())
+        .filter((F.get(p, 0) == F.concat("fmt", F.lit("_files"))) & (F.get(p, 1) == "Full_load") & (F.size(p) > 5))
+        .withColumn("load_date", K.key_date(F.get(p, 2), F.get(p, 3), F.get(p, 4)))
+        .filter(F.col("load_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+        .withColumn("target", K.daily_target("key", "fmt"))
+    )
+    several = lambda *by: F.min("key").over(Window.partitionBy(*by)) != F.max("key").over(Window.partitionBy(*by))
+    clash = F.when(F.col("fmt") == "xml", several("target")).otherwise(several("target", "fmt"))
     return (
-        sel.join(clash, "key", "left")
+        drops.withColumn("_clash", clash)
+        .filter(F.col("fmt").isin(*formats))
         .withColumn("status", F.when(F.col("_clash"), F.lit("rejected")))
         .withColumn("reason", F.when(F.col("_clash"), F.lit("target_collision")))
         .drop("_clash")
@@ -77,7 +78,7 @@ def ingest_daily(
 ) -> DataFrame:
     """Convert one day's full-load drop of one format; report each file."""
     run = Run(spark, f"ingest_daily_{fmt}", bronze_root, ledger_path, run_id)
-    plan = daily_plan(_current(spark, tables_dir), fmt, day)
+    plan = daily_plan(_current(spark, tables_dir), [fmt], day, day)
     return _finish(spark, tables_dir, plan, run)
 
 
@@ -110,26 +111,32 @@ def ingest_daily_backfill(
     spark: SparkSession, tables_dir: str, first: str = "2026-03-01", last: str = "2026-03-31",
     bronze_root=None, ledger_path=None, run_id=None,
 ) -> DataFrame:
-    """The daily conversion of all four formats for every day in a range.
-
-    All days and formats go through one conversion (one distributed pass per
-    format, not one job per day); collisions are still judged per day, as
-    the daily jobs judge them, so the result equals running each day."""
+    """The daily conversion of all four formats for every day in a range, in
+    one pass per format.  The ledger keeps one row for a file however often
+    ranges that hold it are run."""
     run = Run(spark, "ingest_daily_backfill", bronze_root, ledger_path, run_id)
-    cur = _current(spark, tables_dir)
-    d0, d1 = _dt.date.fromisoformat(first), _dt.date.fromisoformat(last)
-    plans = []
-    day = d0
-    while day <= d1:
-        for fmt in K.FORMATS:
-            plans.append(daily_plan(cur, fmt, day.isoformat()).withColumn("load_date", F.lit(day).cast("date")))
-        day += _dt.timedelta(days=1)
-    plan = plans[0]
-    for p in plans[1:]:
-        plan = plan.unionByName(p)
-    dates = plan.select("key", "load_date")
-    out = _finish(spark, tables_dir, plan.drop("load_date"), run)
-    return out.join(dates, "key").select("load_date", F.col("fmt").alias("format"), "key", "target", "status", "n_rows")
+    plan = daily_plan(_current(spark, tables_dir), K.FORMATS, first, last)
+    out = CV.convert(spark, tables_dir, plan, run.bronze_root, run.work)
+    rows = LG.not_recorded(spark, run.ledger_path, CV.ledger_rows(out, run.run_id), run.run_id)
+    LG.append(run.ledger_path, rows, run.run_id)
+    return out.select(_drop_date().alias("load_date"), F.col("fmt").alias("format"), "key", "target", "status", "n_rows")
+
+
+def _drop_date() -> Column:
+    p = K.parts("key")
+    return K.key_date(F.get(p, 2), F.get(p, 3), F.get(p, 4))
+
+
+def daily_backfill_ledger(
+    spark: SparkSession, tables_dir: str,
+    ranges=(("2026-03-01", "2026-03-20"), ("2026-03-10", "2026-03-31")),
+) -> DataFrame:
+    """The ledger that backfills of overlapping ranges leave: one row per file."""
+    run = Run(spark, "daily_backfill_ledger")
+    for first, last in ranges:
+        ingest_daily_backfill(spark, tables_dir, first, last, run.bronze_root, run.ledger_path)
+    led = LG.conform(spark.read.schema(LG.LEDGER_SCHEMA).parquet(run.ledger_path))
+    return led.select(_drop_date().alias("load_date"), "key", "size", "modified_at", "attempt", "status", "target", "n_rows")
 
 
 # --------------------------------------------------------------- entity layout
@@ -155,11 +162,14 @@ def sweep_plan(current: DataFrame) -> DataFrame:
     return entity_plan(current.filter(F.col("key").endswith(".csv")))
 
 
-def ingest_sweep(spark: SparkSession, tables_dir: str, bronze_root=None, ledger_path=None, run_id=None) -> DataFrame:
+def ingest_sweep(
+    spark: SparkSession, tables_dir: str, bronze_root=None, ledger_path=None, run_id=None, header_only: bool = False
+) -> DataFrame:
     """Convert every CSV of the bucket in the entity layout; keys of the
-    wrong shape are rejected with a reason and do not stop the sweep."""
+    wrong shape are rejected with a reason and do not stop the sweep.  With
+    ``header_only`` a file without records gives a Parquet file without rows."""
     run = Run(spark, "ingest_sweep", bronze_root, ledger_path, run_id)
-    out = _finish(spark, tables_dir, sweep_plan(_current(spark, tables_dir)), run)
+    out = _finish(spark, tables_dir, sweep_plan(_current(spark, tables_dir)), run, header_only=header_only)
     return out.select("key", "status", "reason", "target", "n_rows")
 
 
@@ -219,6 +229,17 @@ def ingest_keys(spark: SparkSession, tables_dir: str, keys=None, fail: bool = Fa
     return out.select("key", "status", "reason", "target", "n_rows")
 
 
+def ingest_routed(spark: SparkSession, tables_dir: str, routed: DataFrame, run: Run) -> DataFrame:
+    """Convert files routed to bronze, of either layout; files that share a
+    target are rejected."""
+    plan = (
+        routed.withColumn("fmt", M.key_format())
+        .withColumn("status", F.when(F.col("collides"), F.lit("rejected")))
+        .withColumn("reason", F.when(F.col("collides"), F.lit("target_collision")))
+    )
+    return _finish(spark, tables_dir, plan, run)
+
+
 def ingest_incremental(spark: SparkSession, tables_dir: str, bronze_root=None, ledger_path=None, run_id=None) -> DataFrame:
     """Delta load: ingest only files the ledger has not recorded as loaded or
     empty with the same size and upload time (rewritten keys are new)."""
@@ -259,7 +280,7 @@ def _retry_round(spark, tables_dir, run: Run, limit: int, round_no: int | None =
     plan = keys_plan(_current(spark, tables_dir), cand.select("key")).join(cand, "key")
     out = CV.convert(spark, tables_dir, plan, sub.bronze_root, sub.work)
     out = out.join(cand, "key")
-    LG.append(run.ledger_path, CV.ledger_rows(out, run.run_id, F.col("attempt")))
+    LG.append(run.ledger_path, CV.ledger_rows(out, run.run_id, F.col("attempt")), sub.run_id)
     return out.select("key", F.col("attempt").cast("int").alias("attempt"), "status", "reason", "target", "n_rows")
 
 

@@ -47,9 +47,21 @@ def read_ledger(spark: SparkSession, tables_dir: str, extra_path: str | None = N
     return led
 
 
-def append(ledger_path: str, rows: DataFrame) -> None:
-    """Append attempt rows to a ledger dataset (Parquet, append-only)."""
-    conform(rows).write.mode("append").parquet(ledger_path)
+def append(ledger_path: str, rows: DataFrame, entry: str) -> None:
+    """Add one run's attempt rows to a ledger dataset.  Each ``entry`` has its
+    own partition, so a run that is repeated after a failure replaces its rows."""
+    conform(rows).write.mode("overwrite").parquet(f"{ledger_path}/entry={entry}")
+
+
+def not_recorded(spark: SparkSession, ledger_path: str, rows: DataFrame, entry: str) -> DataFrame:
+    """``rows`` whose file (key, size, upload time) no other entry records."""
+    from sluice.sources import fs
+
+    if not fs.exists(spark, ledger_path):
+        return rows
+    schema = T.StructType([*LEDGER_SCHEMA.fields, T.StructField("entry", T.StringType())])
+    done = spark.read.schema(schema).parquet(ledger_path).filter(F.col("entry") != entry)
+    return rows.join(done.select("key", "size", "modified_at").distinct(), ["key", "size", "modified_at"], "left_anti")
 
 
 def latest_state(ledger: DataFrame, order=("finished_at", "attempt", "modified_at")) -> DataFrame:

@@ -6,6 +6,8 @@ Only paths and names pass through here; data never does.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +17,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def literal(path: str) -> str:
+    """A path as a reader's pattern that matches this path only."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
@@ -33,15 +40,18 @@ def list_names(spark: SparkSession, path: str, dirs_only: bool = False) -> list[
     return sorted(out)
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Full paths of all files below ``path``, at any depth."""
-    fs, p = _fs(spark, path)
+def list_keys(spark: SparkSession, root: str, folder: str = "") -> list[str]:
+    """Paths of all files below ``<root>/<folder>``, at any depth, as written
+    from ``root`` on."""
+    fs, base = _fs(spark, root)
+    _, p = _fs(spark, f"{root}/{folder}")
     if not fs.exists(p):
         return []
+    cut = len(fs.makeQualified(base).toString()) + 1
     it = fs.listFiles(p, True)
     out = []
     while it.hasNext():
-        out.append(it.next().getPath().toString())
+        out.append(it.next().getPath().toString()[cut:])
     return sorted(out)
 
 
@@ -63,6 +73,15 @@ def rename(spark: SparkSession, src: str, dst: str, overwrite: bool = True) -> N
         raise OSError(f"could not move {src} to {dst}")
 
 
+def copy(spark: SparkSession, src: str, dst: str) -> None:
+    """Copy one file to ``dst``, creating parent folders and replacing an
+    existing ``dst``."""
+    fs, s = _fs(spark, src)
+    to, d = _fs(spark, dst)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(fs, s, to, d, False, True, conf)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created itself (staging, scratch)."""
     fs, p = _fs(spark, path)

@@ -4,7 +4,7 @@ import datetime
 
 import pytest
 
-from sluice.plans import bronze, ingest
+from sluice.plans import bronze, doc_reports, ingest, quality
 
 DAY = "accounts/Full_load/{0}_files/2026/Mar/10/{1}.{0}"
 
@@ -69,3 +69,74 @@ def test_odd_names_are_published_as_they_are(spark, export, tmp_path):
     rows = bronze.write_named_parquet(spark, tables, str(tmp_path / "out")).collect()
     assert sorted(r.target.split("/")[-1] for r in rows) == sorted(f"{n}.parquet" for n in names)
     assert {(r.n_rows, r.n_columns, r.all_string) for r in rows} == {(2, 2, True)}
+
+
+def test_files_with_a_header_only_are_published_without_rows(spark, export, tmp_path):
+    tables = export({DAY.format("csv", "bare"): "h,k", DAY.format("csv", "full"): "h\n1"})
+    rows = {r.target.split("/")[-1]: r for r in bronze.write_named_parquet(spark, tables, str(tmp_path / "out")).collect()}
+    assert (rows["bare.parquet"].n_rows, rows["bare.parquet"].n_columns) == (0, 2)
+    assert (rows["full.parquet"].n_rows, rows["full.parquet"].n_columns) == (1, 1)
+    assert spark.read.parquet(str(tmp_path / "out" / rows["bare.parquet"].target)).columns == ["h", "k"]
+
+
+def test_same_names_in_two_folders_share_a_partition(spark, export, tmp_path):
+    key = "accounts/Full_load/{0}/2026/Mar/10/{1}.csv"
+    tables = export({
+        key.format("one", "x"): "id,entity\n1,a\n2,b", key.format("two", "x"): "id\n3", key.format("three", "x"): "k",
+        key.format("one", "bare"): "id",
+    })
+    root = str(tmp_path / "dataset")
+    for _ in range(2):  # writing again changes nothing
+        assert [(r.source_file, r.n_rows) for r in bronze.write_bronze(spark, tables, root).collect()] == [("x.csv", 3)]
+    got = spark.read.option("mergeSchema", "true").parquet(root)
+    assert sorted((str(r.id), r.entity1, r.entity) for r in got.collect()) == [
+        ("1", "a", "accounts"), ("2", "b", "accounts"), ("3", None, "accounts")]
+    trip = {r.source_file: r for r in bronze.bronze_dataset_roundtrip(spark, tables, root).collect()}
+    assert {k: (r.landing_rows, r.bronze_rows, r.matches) for k, r in trip.items()} == {"x.csv": (3, 3, True), "bare.csv": (0, 0, True)}
+
+
+def test_quarantine_keeps_each_bad_record_and_passes_good_files_on(spark, export, tmp_path):
+    good, bad, dump = DAY.format("csv", "good"), DAY.format("csv", "bad"), DAY.format("sql", "dump")
+    tables = export({good: "h\n1", bad: "h,k\n1\n1\n1,2", dump: "INSERT INTO t (a) VALUES (now());\nINSERT INTO t (a) VALUES (1);"})
+    rows = quality.quarantine_invalid(spark, tables, str(tmp_path / "bad"), str(tmp_path / "out"), str(tmp_path / "ledger")).collect()
+    assert {(r.key, r.reason, r.n_bad) for r in rows} == {(good, None, 0), (bad, "csv_malformed", 2), (dump, "sql_bad_tuple", 1)}
+    kept = sorted((r.key, r.raw_record) for r in spark.read.parquet(str(tmp_path / "bad")).collect())
+    assert kept == [(bad, "1"), (bad, "1"), (dump, "INSERT INTO t (a) VALUES (now());")]
+    assert [(r.key, r.status) for r in spark.read.parquet(str(tmp_path / "ledger")).collect()] == [(good, "loaded")]
+    assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "out")).count() == 1
+
+
+def test_bad_sql_statements_are_stored_with_file_and_line(spark, export, tmp_path):
+    key = DAY.format("sql", "dump")
+    tables = export({key: "INSERT INTO t (a) VALUES (1);\nINSERT INTO t (a) VALUES (1, 2);"})
+    run = ingest.Run(spark, "ingest_keys", run_id="stored")
+    ingest.ingest_keys(spark, tables, run_id="stored").collect()
+    (row,) = spark.read.parquet(f"{run.work}/bad_statements").collect()
+    assert (row.key, row.line_no, row.raw, row.cause) == (key, 1, "INSERT INTO t (a) VALUES (1, 2);", "count_mismatch")
+
+
+def test_ledger_has_one_row_for_a_file_of_overlapping_or_repeated_runs(spark, export, tmp_path):
+    drop = "{0}_files/Full_load/2026/Mar/{1}/{2}.{0}"
+    tables = export({
+        drop.format("csv", "05", "x"): "h\n1", drop.format("xml", "05", "x"): "<row/>", drop.format("csv", "12", "y"): "h",
+        drop.format("json", "12", "y"): '{"a": 1}', drop.format("csv", "31", "z"): "h\n1",
+    })
+    led = ingest.daily_backfill_ledger(spark, tables, (("2026-03-01", "2026-03-12"), ("2026-03-12", "2026-03-30"))).collect()
+    assert sorted((str(r.load_date), r.key[:4], r.status, r.n_rows) for r in led) == [
+        ("2026-03-05", "csv_", "loaded", 1), ("2026-03-05", "xml_", "rejected", None),
+        ("2026-03-12", "csv_", "empty", 0), ("2026-03-12", "json", "loaded", 1)]
+    path = str(tmp_path / "ledger")
+    for _ in range(2):  # a run that is repeated after a failure keeps its id
+        ingest.ingest_daily_csv(spark, tables, "2026-03-31", ledger_path=path, run_id="again")
+    assert spark.read.parquet(path).count() == 1
+
+
+def test_xml_rows_are_found_by_markup(spark, export, tmp_path):
+    key = DAY.format("xml", "rows")
+    text = '<a><!-- <row> --><row id="1" n="x>y"/><b><row id="2"><sku><![CDATA[<row>]]></sku></row></b></a>'
+    tables = export({key: text, DAY.format("xml", "broken"): '<a><row id="1"><b></row><row id="2"/></a>'})
+    rows = _ingest(spark, tables, tmp_path)
+    assert (rows[key].status, rows[key].n_rows) == ("loaded", 2)
+    assert sorted((r.id, r.sku) for r in doc_reports.xml_scan(spark, tables).filter(f"source_key = '{key}'").collect()) == [(1, None), (2, "<row>")]
+    (bad,) = doc_reports.xml_bad_files(spark, tables).collect()
+    assert (bad.good_rows, bad.bad_rows) == (1, 1)

@@ -49,3 +49,11 @@ def test_statement_parsing(spark):
     assert st[1].table_name == "Carriers" and list(st[1].columns) == ["id", "name"] and st[1].values_text == "(1, 'x');"
     assert st[2].columns is None
     assert st[4].values_text == "('--not a comment');"
+
+
+def test_parentheses_may_nest_to_any_depth(spark):
+    deep = "(" * 40 + "1" + ")" * 40
+    got = dict(_tuples(spark, [f"(1, 2, 3), (4, f{deep}, ')'), (7, 8, 9);", f"(1, {deep}, 3;"]))
+    assert got[(1, 1)] == (None, ["1", "2", "3"]) and got[(1, 3)] == (None, ["7", "8", "9"])
+    assert got[(1, 2)][0] == "non_literal"
+    assert got[(2, 1)][0] == "not_tuples"
