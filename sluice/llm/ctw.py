@@ -26,6 +26,7 @@ from sluice.llm.words import LOWER, row_chunks, text_bytes, word_hashes
 DEPTH = 4
 _PIECE = 1_000_000  # bytes whose strings are ranked at once; bounds the working memory
 _TABLE = 1 << 24
+PART_STRINGS = 50_000  # strings whose contexts are mixed in one task, on average
 WORD, STRING = 0, 1
 END = np.uint64(0x5EED0E4DD0C5)  # the token that ends a text
 _HALF = np.log(0.5)
@@ -164,8 +165,9 @@ def _predict(levels: list[Level], places: list[np.ndarray]) -> np.ndarray:
 
 def _string_scores(strings: DataFrame, space: Workspace) -> DataFrame:
     """(key, value): log10 probability of a string's last byte after the others."""
-    group = F.pmod(F.xxhash64(F.shiftright("key", 8).bitwiseAND(0xFFFF)), F.lit(64))
-    strings = space.keep(strings.withColumn("part", group), "strings")
+    strings = space.keep(strings, "strings")
+    parts = max(64, strings.count() // PART_STRINGS)
+    strings = strings.withColumn("part", F.pmod(F.xxhash64(F.shiftright("key", 8).bitwiseAND(0xFFFF)), F.lit(parts)))
 
     def tops(table: pa.Table) -> pa.Table:
         levels, _ = _subtrees(table["key"].to_numpy(), table["trained"].to_numpy())
