@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word is a run of characters other than space and 0x09-0x0D.
@@ -28,3 +28,21 @@ def window_hashes(items: Column, n: int) -> Column:
         F.size(items) >= n,
         F.transform(F.sequence(F.lit(1), F.size(items) - (n - 1)), lambda i: F.xxhash64(F.slice(items, i, n))),
     ).otherwise(F.array().cast("array<bigint>"))
+
+
+def packed(documents: DataFrame) -> DataFrame:
+    """(row, document): all columns of ``documents`` in one struct, so that they
+    clash with no other name, and a key that tells rows apart even where doc_id
+    is null or repeated.  Equal rows share the key."""
+    return documents.select(row_key().alias("row"), F.struct("*").alias("document"))
+
+
+def row_key() -> Column:
+    return F.struct("doc_id", F.xxhash64(F.col("text").cast("string")).alias("content"))
+
+
+def with_text(documents: DataFrame) -> list[Column]:
+    """The columns of ``documents`` out of ``document``, with what is now in the
+    column ``text``; ``n_chars``, where the table has it, follows the text."""
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return [(new[f.name].cast(f.dataType) if f.name in new else F.col("document")[f.name]).alias(f.name) for f in documents.schema]

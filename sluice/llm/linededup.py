@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.expr import let
-from sluice.llm.quality import with_length
+from sluice.llm.expr import let, packed, row_key, with_text
 from sluice.llm.store import Workspace
 
 WINDOW = 3
@@ -31,53 +30,56 @@ def _windows(text: Column) -> Column:
     )))
 
 
-def remove_repeated_lines(documents: DataFrame) -> DataFrame:
-    """One row per row of ``documents`` (doc_id, text), with all its columns:
-    the text without lines that belong to a repeated window, and n_lines and
-    n_removed_lines (long).
-
-    A null text stays null; documents with fewer than three lines with words
-    stay as they are.  A later copy of a whole document keeps its row, with
-    what no repeated window covers.  Rows that repeat a doc_id count as one
-    document and lose the same positions.
-    """
+def _cut(documents: DataFrame) -> DataFrame:
+    """(document, text, n_lines, n_removed_lines): each row, and what is left of
+    its text."""
     space = Workspace(documents, "linededup")
     windows = space.keep(
-        documents.select("doc_id", F.explode(_windows(F.col("text").cast("string"))).alias("w"))
-        .select("doc_id", "w.window", "w.at").distinct(),
+        documents.select(row_key().alias("row"), F.explode(_windows(F.col("text").cast("string"))).alias("w"))
+        .select("row", "w.window", "w.at").distinct(),
         "windows",
     )
-    first = (
-        windows.groupBy("window")
-        .agg(F.min(F.struct("doc_id", F.col("at")[0])).alias("first"), F.count("*").alias("n"))
-        .where("n > 1").select("window", "first")
-    )
+    place = F.struct("row", F.col("at")[0])
+    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("window", "first")
     removed = (
-        windows.join(first, "window").where(F.struct("doc_id", F.col("at")[0]) > F.col("first"))
-        .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("at"))).alias("_removed"))
+        windows.join(first, "window").where(place > F.col("first"))
+        .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_set("at"))).alias("removed"))
     )
 
     def rest(lines: Column) -> Column:
-        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
         return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
 
-    kept_columns = [c for c in documents.columns if c not in ("n_lines", "n_removed_lines")]
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), rest))
-    return (
-        documents.join(removed, "doc_id", "left")
-        .withColumn("n_lines", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long"))
-        .withColumn("n_removed_lines", F.coalesce(F.size("_removed"), F.lit(0)).cast("long"))
-        .withColumn("text", text)
-        .select(*kept_columns, "n_lines", "n_removed_lines")
+    lines = F.split("document.text", "\n")
+    count = lambda items: F.when(items.isNull(), 0).otherwise(F.size(items)).cast("long")
+    return packed(documents).join(removed, "row", "left").select(
+        "document",
+        F.when(F.col("removed").isNull(), F.col("document.text")).otherwise(let(lines, rest)).alias("text"),
+        count(lines).alias("n_lines"),
+        count(F.col("removed")).alias("n_removed_lines"),
     )
 
 
+def remove_repeated_lines(documents: DataFrame) -> DataFrame:
+    """One row per row of ``documents`` (doc_id, text), with all its columns:
+    the text without lines that belong to a repeated window, and n_lines and
+    n_removed_lines (long), which replace columns of these names.
+
+    A null text stays null; documents with fewer than three lines with words
+    stay as they are.  A later copy of a whole document keeps its row, with
+    what no repeated window covers.  Rows without a doc_id come first.
+    Different rows that repeat a doc_id are ordered by a hash of their text;
+    equal rows count as one.
+    """
+    counts = ["n_lines", "n_removed_lines"]
+    return _cut(documents).select(*with_text(documents.drop(*counts)), *counts)
+
+
 def keep_first_passages(documents: DataFrame) -> DataFrame:
-    """The documents without repeated lines.  One that loses every word was a
-    copy of earlier passages and goes."""
-    left = remove_repeated_lines(documents).where(
-        (F.col("n_removed_lines") == 0) | F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
-    return with_length(left).select(*documents.columns)
+    """The documents without repeated lines, with their own columns.  One that
+    loses every word was a copy of earlier passages and goes."""
+    has_word = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    return _cut(documents).where((F.col("n_removed_lines") == 0) | has_word).select(with_text(documents))
 
 
 def documents_without_repeated_lines(spark, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.expr import let, window_hashes, words
+from sluice.llm.expr import let, packed, row_key, window_hashes, with_text, words
 from sluice.llm.store import Workspace
 
 MIN_WORDS = 10
@@ -56,7 +56,7 @@ def measure(documents: DataFrame) -> DataFrame:
     the comparison across documents needs."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = documents.select(
-        "doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host"),
+        row_key().alias("row"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host"),
         let(words(text), lambda w: F.struct(
             F.size(w).alias("n_words"),
             F.length(F.array_join(w, "")).alias("word_chars"),
@@ -71,11 +71,11 @@ def measure(documents: DataFrame) -> DataFrame:
     )
     n_words, n_repeat = F.col("w.n_words").cast("long"), F.col("w.windows.n_repeat_words").cast("long")
     return rows.select(
-        "doc_id", "host",
+        "row", "host",
         n_words.alias("n_words"), F.col("w.word_chars").cast("long").alias("word_chars"),
         "n_symbols", "n_dup_lines", n_repeat.alias("n_repeat_words"),
         ((n_words < MIN_WORDS) | (100 * n_repeat > MAX_REPEAT_PERCENT * n_words)).alias("base_failed"),
-        F.coalesce("w.windows.sketch", F.xxhash64("doc_id")).alias("sketch"), "lines",
+        F.coalesce("w.windows.sketch", F.xxhash64("row")).alias("sketch"), "lines",
     )
 
 
@@ -98,39 +98,37 @@ def judge_documents(documents: DataFrame, max_documents: int = 20, min_left_perc
 
     ``kept`` is false where the rules on the text itself fail, or where less
     than ``min_left_percent`` of the lines' characters remain.  A null text is
-    an empty one and fails; a null source is a host of its own.  Rows that
-    repeat a doc_id share the lines found in any of them.
+    an empty one and fails; a null source is a host of its own.  Rows without a
+    doc_id, and different rows that repeat one, are judged one by one.
     """
+    return _judge(documents, max_documents, min_left_percent).select("row.doc_id", "*").drop("row")
+
+
+def _judge(documents: DataFrame, max_documents: int = 20, min_left_percent: int = 20) -> DataFrame:
+    """The same by ``row`` instead of doc_id."""
     measured = Workspace(documents, "quality").keep(measure(documents), "measured")
     removed = (
-        measured.select("doc_id", "host", F.explode("lines").alias("l")).select("doc_id", "host", "l.line", "l.chars")
+        measured.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.line", "l.chars")
         .join(frequent_lines(measured, max_documents), ["host", "line"])
-        .groupBy("doc_id").agg(F.collect_set("line").alias("removed_lines"), F.sum("chars").alias("removed_chars"))
+        .groupBy("row").agg(F.collect_set(F.struct("line", "chars")).alias("removed"))
     )
-    chars = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda a, b: a + b)
-    depleted = 100 * (chars - F.coalesce("removed_chars", F.lit(0))) < min_left_percent * chars
-    return measured.join(removed, "doc_id", "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~depleted).alias("kept"), "removed_lines",
+    total = lambda numbers: F.aggregate(numbers, F.lit(0).cast("long"), lambda a, b: a + b)
+    chars = total(F.col("lines.chars"))
+    depleted = 100 * (chars - F.coalesce(total(F.col("removed.chars")), F.lit(0))) < min_left_percent * chars
+    return measured.join(removed, "row", "left").select(
+        "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & ~depleted).alias("kept"), F.col("removed.line").alias("removed_lines"),
     )
 
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
     """The documents that pass, without their lines above the limits.
-    ``n_chars`` follows the text; all columns stay."""
-    judged = judge_documents(documents).where("kept").select("doc_id", "removed_lines").dropDuplicates(["doc_id"])
-    lines = F.filter(F.split("text", "\n"), lambda s: ~F.array_contains("removed_lines", F.xxhash64(normal_line(s))))
-    text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    joined = documents.join(judged, "doc_id").withColumn("text", text)
-    return with_length(joined).select(*documents.columns)
-
-
-def with_length(documents: DataFrame) -> DataFrame:
-    """Set ``n_chars``, where the table has it, to the length of the text."""
-    if "n_chars" not in documents.columns:
-        return documents
-    kind = documents.schema["n_chars"].dataType
-    return documents.withColumn("n_chars", F.length("text").cast(kind))
+    ``n_chars`` follows the text; all columns and repeated rows stay."""
+    judged = _judge(documents).where("kept").select("row", "removed_lines").dropDuplicates(["row"])
+    old = F.col("document.text")
+    lines = F.filter(F.split(old, "\n"), lambda s: ~F.array_contains("removed_lines", F.xxhash64(normal_line(s))))
+    text = F.when(F.col("removed_lines").isNull(), old).otherwise(F.array_join(lines, "\n"))
+    return packed(documents).join(judged, "row").select("document", text.alias("text")).select(with_text(documents))
 
 
 def document_quality(spark, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 from sluice.llm.bpe import encode_documents
 from sluice.llm.ctw import log_kt, score_texts
 from sluice.llm.decontaminate import drop_contaminated, find_items
+from sluice.llm.jaccard import keep_one_of_each_group
 from sluice.llm.linededup import keep_first_passages, remove_repeated_lines
 from sluice.llm.quality import judge_documents, keep_good_documents
 from sluice.llm.secrets import find_spans, scan_documents
@@ -113,3 +114,21 @@ def test_empty_tables(spark, table):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     for result in (judge_documents(none), remove_repeated_lines(none), scan_documents(none), score_texts(none), encode_documents(none, path)):
         assert result.count() == 0
+
+
+def test_stages_keep_odd_rows_and_columns(spark, table):
+    """Rows without a doc_id or with a repeated one are judged by their own
+    text, and columns named like a stage's own come out unchanged."""
+    good = lambda k: "\n".join(" ".join(f"g{k}x{i}y{j}" for j in range(8)) for i in range(4))
+    texts = [(None, good("a")), (None, good("b")), (5, good("c")), (5, "too short"), (6, good("d")), (6, good("d")), (7, None)]
+    names = ["row", "document", "removed", "removed_lines", "n_lines", "component_id", "node", "at", "hash", "item_id", "size", "keys"]
+    docs = table(texts).selectExpr("*", *(f"'own' AS {n}" for n in names))
+    benchmark = spark.createDataFrame([(1, " ".join(f"z{i}" for i in range(9)))], "item_id long, text string")
+    drop = lambda d: drop_contaminated(d, benchmark)
+    expected = sorted(good(k) for k in "abcdd")
+    for stage, odd in ((keep_good_documents, []), (keep_first_passages, ["", "too short"]), (keep_one_of_each_group, ["", "too short"]), (drop, ["", "too short"])):
+        left = stage(docs)
+        rows = left.collect()
+        assert left.columns == docs.columns
+        assert sorted(r.text or "" for r in rows) == sorted(expected + odd)
+        assert all(r[n] == "own" for r in rows for n in names)
