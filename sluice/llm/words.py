@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-_PIECE = 1 << 21  # bytes hashed at once; bounds the working memory
+_PIECE = 1 << 20  # bytes hashed at once; bounds the working memory
 _POSITIONS = 64  # positions whose values come from a table
 
 LOWER = np.arange(256, dtype=np.uint8)
