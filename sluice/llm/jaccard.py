@@ -54,10 +54,11 @@ def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     Level i serves pairs whose smaller set is in band i, so a set joins the
     level of its own band and, near the band's start, the one below.  Sets that
     link there differ in at most ``d`` shingles, hence agree on k - d of k
-    parts.  Empty parts say nothing and are left out unless a set has so many
-    that they might be all it shares.
+    parts.  Empty parts say nothing.  They are left out unless the set's links,
+    which differ from it in at most ``own`` shingles, might change all others.
     """
     n, out = len(hashes), []
+    own = (100 - percent) * n // percent
     band = int(math.log(n) / math.log(BAND) + 1e-9)
     for level in (band, band - 1):
         end = math.ceil(BAND ** (level + 1)) + 1  # sizes of the band lie below
@@ -70,7 +71,7 @@ def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
         part = ((hashes >> np.uint64(32)) * np.uint64(k)) >> np.uint64(32)
         first = np.flatnonzero(np.diff(part, prepend=np.uint64(k)))
         number, content = part[first], np.add.reduceat(mix(hashes), first)
-        if k - len(first) >= k - d:
+        if len(first) <= min(d, own):
             number = np.concatenate((number, np.setdiff1d(np.arange(k, dtype=np.uint64), number)))
             content = np.concatenate((content, np.zeros(k - len(first), np.uint64)))
         out.append(mix(content ^ mix(number + np.uint64(level << 40))))

@@ -3,6 +3,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from sluice.llm.jaccard import keep_one_of_each_group, link_documents, link_forest, part_keys
 from sluice.llm.substrings import common_prefix, front_code, merge_runs, remove_repeated_strings
@@ -43,17 +44,21 @@ def test_groups_equal_those_of_all_pairs(table, corpus):
     assert [rows[i].component_id for i in range(len(corpus))] == group
 
 
-def test_linked_sets_share_a_key():
+@pytest.mark.parametrize("percent", [80, 85])
+def test_linked_sets_share_a_key(percent):
     rng = np.random.default_rng(3)
-    for n in (6, 7, 12, 40, 333, 2000):
+    found = 0
+    for n in [*range(4, 60), 76, 77, 120, 333, 2000]:
         for _ in range(30):
             base = rng.integers(0, 2**64, n, dtype=np.uint64)
-            changed = int(rng.integers(0, max(1, int(0.08 * n)) + 1))
+            changed = int(rng.integers(0, max(1, int(0.12 * n)) + 1))
             other = np.unique(np.concatenate((base[changed:], rng.integers(0, 2**64, int(rng.integers(0, changed + 1)), dtype=np.uint64))))
             base = np.unique(base)
             shared = len(np.intersect1d(base, other))
-            if len(other) and 100 * shared >= 85 * (len(base) + len(other) - shared) and shared < max(len(base), len(other)):
-                assert len(np.intersect1d(part_keys(base, 85), part_keys(other, 85)))
+            if 100 * shared >= percent * (len(base) + len(other) - shared) and shared < max(len(base), len(other)):
+                found += 1
+                assert len(np.intersect1d(part_keys(base, percent), part_keys(other, percent)))
+    assert found > 300
 
 
 def test_forest_connects_every_link():
