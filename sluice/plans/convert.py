@@ -222,15 +222,17 @@ def _xml(spark, lines, files, work_dir, writer: Writer | None, tag: str = D.ROW_
     if writer is not None:
         loaded = out.filter(F.col("status") == "loaded").join(files.select("object_id", "target"), "object_id")
         el = loaded.select("target", F.explode("elements").alias("record")).filter(D.row_well_formed("record", tag))
-        scratch = f"{work_dir}/xml_records"
-        el.select("record").write.mode("overwrite").text(scratch)
-        schema = spark.read.format("xml").option("rowTag", tag).load(scratch).schema
-        fields = [f for f in schema.fields if f.name != "_corrupt_record"]
-        if fields:
-            parsed = _with_tid(el).select(
+        # Files whose records have the same fields and types are read together.
+        found = F.schema_of_variant_agg(F.from_xml("record", "variant", {"rowTag": tag}))
+        kinds = el.groupBy("target").agg(F.regexp_replace(found, r"DECIMAL\(.*?\)", "DOUBLE").alias("kind"))
+        for i, (_, part) in enumerate(by_columns(spark, el.join(kinds, "target"), "kind", f"{work_dir}/records")):
+            scratch = f"{work_dir}/xml_records-{i}"
+            part.select("record").write.mode("overwrite").text(scratch)
+            schema = spark.read.format("xml").option("rowTag", tag).load(scratch).schema
+            fields = [f for f in schema.fields if f.name != "_corrupt_record"] or [T.StructField("_VALUE", T.StringType())]
+            writer.stage(_with_tid(part).select(
                 "_tid", F.from_xml("record", T.StructType(fields), {"rowTag": tag}).alias("_r")
-            ).select("_tid", "_r.*")
-            writer.stage(parsed)
+            ).select("_tid", "_r.*"))
     return files.join(out.drop("elements"), "object_id")
 
 

@@ -19,6 +19,8 @@ from sluice.operators import manifest as M
 from sluice.plans import convert as CV
 from sluice.plans import ledger as LG
 from sluice.session import new_run_id, run_folder
+from sluice.sources import folder as FO
+from sluice.sources import fs
 from sluice.sources import landing as L
 
 DAILY_DEFAULT_DAY = "2026-03-05"
@@ -240,6 +242,20 @@ def ingest_routed(spark: SparkSession, tables_dir: str, routed: DataFrame, run:
     return _finish(spark, tables_dir, plan, run)
 
 
+def ingest_folder(spark: SparkSession, folder: str, bronze_root=None, ledger_path=None, run_id=None) -> DataFrame:
+    """Convert the files of all four formats below a real landing folder.  Files
+    in a daily drop follow its rules, all others those of named keys."""
+    run = Run(spark, "ingest_folder", bronze_root, ledger_path, run_id)
+    tables = f"{run.work}/tables-{new_run_id()}"
+    files = FO.import_folder(spark, folder, tables)
+    daily = daily_plan(files, K.FORMATS, "0001-01-01", "9999-12-31")
+    others = keys_plan(files, files.join(daily.select("key"), "key", "left_anti"))
+    columns = ["object_id", "key", "size", "modified_at", "fmt", "target", "status", "reason"]
+    out = _finish(spark, tables, daily.select(columns).unionByName(others.select(columns)), run)
+    fs.delete_own(spark, tables)
+    return out.select("key", "size", "status", "target", "n_rows")
+
+
 def ingest_incremental(spark: SparkSession, tables_dir: str, bronze_root=None, ledger_path=None, run_id=None) -> DataFrame:
     """Delta load: ingest only files the ledger has not recorded as loaded or
     empty with the same size and upload time (rewritten keys are new)."""
