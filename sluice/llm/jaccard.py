@@ -230,8 +230,9 @@ def link_documents(documents: DataFrame, shingle: int = 4, percent: int = 85) ->
     classes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
     members = space.keep(classes.join(candidates, "node").select("node", "doc_id", "size", F.col("component").alias("candidates")), "members")
     tiles = _tiles(members.select("node", "candidates", "size"), percent)
-    texts = rows.join(members.select("node", "doc_id"), "doc_id").select("node", "text")
-    links = texts.join(tiles, "node").groupBy("tile").applyInArrow(_link_tile(shingle, percent), "a long, b long")
+    # Tiles meet the narrow members first, so texts are shuffled once less.
+    places = tiles.join(members.select("node", "doc_id"), "node")
+    links = rows.join(places, "doc_id").drop("doc_id").groupBy("tile").applyInArrow(_link_tile(shingle, percent), "a long, b long")
     linked = components(links, space, "links")
 
     named = described.select("doc_id", "n_shingles", "node").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
