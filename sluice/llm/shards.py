@@ -74,16 +74,24 @@ def pack(sizes: list[int], capacity: int) -> list[int]:
 
 
 def pack_into(sizes: list[int], n_bins: int) -> list[int]:
-    """Pack into at most ``n_bins`` bins of the least capacity found to do."""
-    if not sizes:
-        return []
-    least = max(math.ceil(sum(sizes) / n_bins), max(sizes))
-    slack = 0
-    while True:
-        out = pack(sizes, least + slack)
-        if max(out) < n_bins:
-            return out
+    """Pack into at most ``n_bins`` bins of near-equal content.  An item above
+    an even share of what is left gets a bin of its own; the others go into the
+    remaining bins, of the least capacity found to do."""
+    order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
+    left, alone, out = sum(sizes), 0, [0] * len(sizes)
+    while alone < min(len(sizes), n_bins - 1) and sizes[order[alone]] * (n_bins - alone) > left:
+        out[order[alone]] = alone
+        left -= sizes[order[alone]]
+        alone += 1
+    rest = order[alone:]
+    if not rest:
+        return out
+    least, slack = math.ceil(left / (n_bins - alone)), 0
+    while max(bins := pack([sizes[i] for i in rest], least + slack)) >= n_bins - alone:
         slack = max(1, least // 8192, 2 * slack)
+    for i, number in zip(rest, bins):
+        out[i] = alone + number
+    return out
 
 
 def assign_shards(documents: DataFrame, n_shards: int = 16) -> DataFrame:

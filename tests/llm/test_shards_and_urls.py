@@ -3,7 +3,7 @@ import zlib
 
 from pyspark.sql import functions as F
 
-from sluice.llm.shards import assign_shards, pack
+from sluice.llm.shards import assign_shards, pack, pack_into
 from sluice.llm.urls import host_of, judge_urls, path_of
 
 
@@ -33,6 +33,21 @@ def test_shards_are_even_and_keep_equal_texts_together(table):
     assert assign_shards(table([])).count() == 0
 
 
+def test_large_groups_leave_no_shard_empty():
+    rng = random.Random(3)
+    small = [rng.randrange(1, 200) for _ in range(4000)]
+    for large in ([sum(small) // 2], [sum(small) // 9], [sum(small), sum(small) // 12, sum(small) // 20]):
+        sizes = small + large
+        bins = pack_into(sizes, 16)
+        filled = [0] * 16
+        for size, k in zip(sizes, bins):
+            filled[k] += size
+        own = {bins[len(small) + i] for i, size in enumerate(large) if size > sum(small) / 15}
+        rest = [n for k, n in enumerate(filled) if k not in own]
+        assert own and all(filled[k] in large for k in own)
+        assert max(rest) - min(rest) < 0.05 * max(rest)
+
+
 def test_hosts_paths_and_rules(spark):
     urls = ["http://A.Example.NET/en/x?q=/z", "https://example.com/de/1#t", "http://b.org/fr/", "http://x.net", "no scheme", None,
             "a://b://c/d", "http://notexample.net/en/1"]
