@@ -80,31 +80,50 @@ def randomness(value: str) -> float:
     return min(1.0, entropy / 4) + min(1.0, max(0, classes - 1) / 2)
 
 
+class Value:
+    """What a name was assigned: literals, and the values it was built from."""
+
+    __slots__ = ("spans", "parts", "score")
+
+    def __init__(self):
+        self.spans: list[tuple[int, int]] = []
+        self.parts: list[Value] = []
+        self.score = 0.0
+
+    def reach(self, score: float, scores: dict[tuple[int, int], float]) -> None:
+        """Raise all literals in this value to ``score``.  Values that have it
+        already are passed over, so each is visited once per sensitivity."""
+        todo = [self]
+        while todo:
+            value = todo.pop()
+            if value.score < score:
+                value.score = score
+                for span in value.spans:
+                    scores[span] = max(scores.get(span, 0.0), score)
+                todo += value.parts
+
+
 def named_spans(text: str) -> list[Span]:
     """Literals that reach a sensitive name, directly or through constants."""
-    literals: dict[str, list[tuple[int, int]]] = {}  # by the name last assigned
+    values: dict[str, Value] = {}  # by the name last assigned
     scores: dict[tuple[int, int], float] = {}
     for m in _ASSIGNMENT.finditer(text):
-        name, at, reached = m[1], m.end(), []
+        name, at, value = m[1], m.end(), Value()
         while part := _PART.match(text, at):
             quoted = 1 if part[1] is not None else 2 if part[2] is not None else 0
             if quoted:
-                reached.append(part.span(quoted))
-            elif part[3] is not None and part[3] in literals:
-                reached += literals[part[3]]
+                value.spans.append(part.span(quoted))
+            elif part[3] is not None and part[3] in values:
+                value.parts.append(values[part[3]])
             elif part[3] is not None or part[4] is not None:
-                reached.append(part.span(3 if part[3] is not None else 4))
+                value.spans.append(part.span(3 if part[3] is not None else 4))
             at = part.end()
             joiner = _JOINER.match(text, at)
             if not joiner:
                 break
             at = joiner.end()
-        reached = reached[:100]  # longer concatenations are data, not a credential
-        literals[name] = reached
-        sensitive = name_score(name)
-        if sensitive:
-            for span in reached:
-                scores[span] = max(scores.get(span, 0.0), sensitive)
+        values[name] = value
+        value.reach(name_score(name), scores)
     return [Span(a, b, NAMED) for (a, b), s in scores.items() if (r := randomness(text[a:b])) and s + r >= MIN_SCORE + 0.5]
 
 

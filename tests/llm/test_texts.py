@@ -92,6 +92,13 @@ def test_secrets_by_pattern_and_by_name(table):
     assert row[1].spans == "" and row[1].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_secrets_in_long_scripts():
+    # Credentials below are made up for the test.
+    found = lambda text: [text[s.start : s.end] for s in find_spans(text)]
+    assert found('s = ""\n' + 's = s + "piece"\n' * 150 + 's = s + "Zx9-kkQ12+p"\nsigning_salt = s') == ["Zx9-kkQ12+p"]
+    assert found('s = "Zx9-kkQ12+p"\n' + "s = s + s\n" * 200 + "signing_salt = s") == ["Zx9-kkQ12+p"]
+
+
 def test_scores(table, corpus):
     rows = {r.doc_id: r for r in score_texts(table(corpus)).collect()}
     words = [WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + ["\n"] for t in corpus]
