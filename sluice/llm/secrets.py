@@ -39,8 +39,8 @@ SENSITIVE = {
 _PLACEHOLDER = re.compile(r"(?i)\A(?:x+|\*+|\.+|<.*>|\$\{.*\}|\{\{.*\}\}|null|none|true|false|changeme|example.*|your[-_ ].*)\Z")
 
 # name = value, name: value, "name": value, name := value, name => value
-_NAME = r"[A-Za-z_$][\w$-]{0,99}(?:\.[A-Za-z_$][\w$-]{0,99}){0,9}"
-_ASSIGNMENT = re.compile(rf"(?a)(?<![\w$.-])({_NAME})[\"'\]]{{0,2}}[ \t]{{0,20}}(?::=|=>|=(?!=)|:(?![:/]))[ \t]{{0,20}}")
+_NAME = r"[A-Za-z_$][\w$-]*(?:\.[A-Za-z_$][\w$-]*)*"
+_ASSIGNMENT = re.compile(rf"(?a)(?<![\w$.-])((?>{_NAME}))[\"'\]]{{0,2}}[ \t]*+(?::=|=>|=(?!=)|:(?![:/]))[ \t]*+")
 _PART = re.compile(rf"(?a)\"((?:[^\"\\\n]|\\.)*)\"|'((?:[^'\\\n]|\\.)*)'|\$?\{{?({_NAME})\}}?(?![\w(])|([A-Za-z0-9+/_=.~!@%^&-]{{6,}})")
 _JOINER = re.compile(r"[ \t]*(?:\+|\.\.|\.|\|\||&)[ \t]*(?=[\"'A-Za-z_$])")
 _CAMEL = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|[^A-Za-z0-9]+")

@@ -92,10 +92,12 @@ def test_secrets_by_pattern_and_by_name(table):
     assert row[1].spans == "" and row[1].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
-def test_secrets_in_long_scripts():
+def test_secrets_in_long_scripts_and_aligned_settings():
     # Credentials below are made up for the test.
     found = lambda text: [text[s.start : s.end] for s in find_spans(text)]
     assert found('s = ""\n' + 's = s + "piece"\n' * 150 + 's = s + "Zx9-kkQ12+p"\nsigning_salt = s') == ["Zx9-kkQ12+p"]
+    assert found("signing_salt" + " " * 25 + "=" + "\t" * 30 + '"Zx9-kkQ12+p"') == ["Zx9-kkQ12+p"]
+    assert found("a." * 12 + "q" * 120 + '_signing_salt = "Zx9-kkQ12+p"') == ["Zx9-kkQ12+p"]
     assert found('s = "Zx9-kkQ12+p"\n' + "s = s + s\n" * 200 + "signing_salt = s") == ["Zx9-kkQ12+p"]
 
 
