@@ -4,8 +4,8 @@ documents of one host share.
 Lines are normalised and hashed.  A line above the limit for its host is
 removed, and a document that loses most of its text this way is rejected.
 Near copies of one document must not make their own lines look like
-boilerplate, so documents are told apart by the smallest five-word hash of
-their text, which near copies share.
+boilerplate, so each group of copies counts once.  Copies are recognised by
+min-hashes of their five-word windows, of which COPY_PERCENT must agree.
 """
 
 from __future__ import annotations
@@ -13,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.components import components
 from sluice.llm.expr import let, packed, row_key, window_hashes, with_text, words
 from sluice.llm.store import Workspace
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
+COPY_PERCENT = 80
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
@@ -51,6 +53,21 @@ def _lines(text: Column) -> Column:
     return F.array_distinct(F.transform(lines, lambda s: F.struct(F.xxhash64(s).alias("line"), F.length(s).alias("chars"))))
 
 
+def _bin(value: Column) -> Column:
+    """The one of 128 ranges that a 32-bit hash lies in."""
+    return F.shiftright(value, 25)
+
+
+def min_hashes(hashes: Column) -> Column:
+    """The least hash in each of 128 equal ranges, shortened to 32 bits; null
+    without hashes.  Two texts agree on about as large a share of these as
+    their windows have in common."""
+    short = lambda h: F.shiftright(h, 32).cast("int")
+    least = let(F.sort_array(hashes), lambda s: F.filter(
+        s, lambda h, i: ~_bin(short(h)).eqNullSafe(_bin(short(F.get(s, i - 1))))))
+    return F.when(F.size(hashes) > 0, F.transform(least, short))
+
+
 def measure(documents: DataFrame) -> DataFrame:
     """Per row: word and repetition counts, ``base_failed``, and the hashes that
     the comparison across documents needs."""
@@ -61,7 +78,7 @@ def measure(documents: DataFrame) -> DataFrame:
             F.size(w).alias("n_words"),
             F.length(F.array_join(w, "")).alias("word_chars"),
             let(window_hashes(w, 5), lambda h: F.struct(
-                repeated_words(h, 5).alias("n_repeat_words"), F.array_min(h).alias("sketch"),
+                repeated_words(h, 5).alias("n_repeat_words"), min_hashes(h).alias("sketch"),
             )).alias("windows"),
         )).alias("w"),
         (F.length(text) - F.length(F.regexp_replace(text, "[#*$%&|<>]", ""))).cast("long").alias("n_symbols"),
@@ -75,18 +92,50 @@ def measure(documents: DataFrame) -> DataFrame:
         n_words.alias("n_words"), F.col("w.word_chars").cast("long").alias("word_chars"),
         "n_symbols", "n_dup_lines", n_repeat.alias("n_repeat_words"),
         ((n_words < MIN_WORDS) | (100 * n_repeat > MAX_REPEAT_PERCENT * n_words)).alias("base_failed"),
-        F.coalesce("w.windows.sketch", F.xxhash64("row")).alias("sketch"), "lines",
+        F.when(F.col("w.windows.sketch").isNull(), F.xxhash64("row")).otherwise(F.xxhash64("host", "w.windows.sketch")).alias("node"),
+        F.col("w.windows.sketch").alias("sketch"), "lines",
     )
 
 
-def frequent_lines(measured: DataFrame, max_documents: int) -> DataFrame:
-    """(host, line) of lines in more than ``max_documents`` distinct documents
-    of the host, most of which are not copies of each other."""
+def copy_groups(sketches: DataFrame, space: Workspace) -> DataFrame:
+    """(node, component) of the texts that have near copies on their host, from
+    distinct (node, host, sketch).
+
+    Copies agree on all min-hashes of some of 32 bands.  Texts that share a band
+    are compared with one of them, a different one for each band, so the work
+    grows with the number of texts and not with its square.
+    """
+    band = lambda h: F.shiftright(h, 27)
+    keys = F.filter(
+        F.transform(F.sequence(F.lit(-16), F.lit(15)), lambda b: F.struct(b.alias("band"), F.filter("sketch", lambda h: band(h) == b).alias("part"))),
+        lambda k: F.size(k.part) > 0)
+    keyed = space.keep(
+        sketches.select("node", "host", F.explode(keys).alias("k")).select("node", F.xxhash64("host", "k.band", "k.part").alias("key")), "bands")
+    hubs = keyed.groupBy("key").agg(F.min(F.struct(F.xxhash64("node", "key"), "node")).alias("least"), F.count("*").alias("n"))
+    pairs = (
+        keyed.join(hubs.where("n > 1").select("key", F.col("least.node").alias("hub")), "key")
+        .where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    )
+    side = lambda name: sketches.select(F.col("node").alias(name), F.col("sketch").alias(f"{name}_sketch"))
+    shared = F.size(F.array_intersect("a_sketch", "b_sketch"))
+    either = F.size(F.array_union(F.transform("a_sketch", _bin), F.transform("b_sketch", _bin)))
+    links = pairs.join(side("a"), "a").join(side("b"), "b").where(100 * shared >= COPY_PERCENT * either)
+    return components(links.select("a", "b"), space, "copies")
+
+
+def frequent_lines(measured: DataFrame, max_documents: int, space: Workspace) -> DataFrame:
+    """(host, line) of lines in more than ``max_documents`` documents of the
+    host, where near copies of a document count as one."""
+    lines = measured.select("host", "node", F.explode("lines.line").alias("line"))
+    # Lines in too few rows are in too few documents as well.
+    common = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select("host", "line")
+    held = space.keep(lines.join(common, ["host", "line"]).distinct(), "common")
+    sketches = measured.where("sketch is not null").join(held.select("node").distinct(), "node", "left_semi")
+    sketches = space.keep(sketches.groupBy("node").agg(F.first("host").alias("host"), F.first("sketch").alias("sketch")), "sketches")
     return (
-        measured.select("host", "sketch", F.explode("lines.line").alias("line"))
-        .groupBy("host", "line", "sketch").agg(F.count("*").alias("n"))
-        .groupBy("host", "line").agg(F.count("*").alias("n_distinct"), F.sum("n").alias("n_all"))
-        .where((F.col("n_distinct") > max_documents) & (4 * F.col("n_distinct") > F.col("n_all")))
+        held.join(copy_groups(sketches, space), "node", "left")
+        .select("host", "line", F.coalesce("component", "node").alias("document")).distinct()
+        .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents)
         .select("host", "line")
     )
 
@@ -106,10 +155,11 @@ def judge_documents(documents: DataFrame, max_documents: int = 20, min_left_perc
 
 def _judge(documents: DataFrame, max_documents: int = 20, min_left_percent: int = 20) -> DataFrame:
     """The same by ``row`` instead of doc_id."""
-    measured = Workspace(documents, "quality").keep(measure(documents), "measured")
+    space = Workspace(documents, "quality")
+    measured = space.keep(measure(documents), "measured")
     removed = (
         measured.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.line", "l.chars")
-        .join(frequent_lines(measured, max_documents), ["host", "line"])
+        .join(frequent_lines(measured, max_documents, space), ["host", "line"])
         .groupBy("row").agg(F.collect_set(F.struct("line", "chars")).alias("removed"))
     )
     total = lambda numbers: F.aggregate(numbers, F.lit(0).cast("long"), lambda a, b: a + b)

@@ -48,6 +48,23 @@ def test_lines_of_many_documents_go_but_copies_keep_theirs(table):
     assert all(banner not in t for t in kept.values()) and kept[45] == copied
 
 
+def test_copies_count_once_for_the_limit_on_lines(table):
+    """Neither many copies of one page nor pages that are mostly alike hide a
+    shared line; near copies still keep theirs."""
+    letters = lambda n: "".join(chr(97 + int(d)) for d in str(n))  # lines that differ in digits only are equal
+    text = lambda name, n: " ".join(f"{name}x{letters(i)}" for i in range(n))
+    footer, banner = text("footer", 8), "\n".join(text(f"banner{letters(i)}", 10) for i in range(10))
+    pages = [text(f"p{letters(k)}", 60) + "\n" + footer for k in range(30)]
+    alike = [banner + "\n" + text(f"o{letters(k)}", 20) for k in range(60)]
+    copied = [text(f"c{letters(i)}", 12) for i in range(30)]
+    near = ["\n".join(copied[:k % 30] + [copied[k % 30] + f" edit{letters(k)}"] + copied[k % 30 + 1 :]) for k in range(90)]
+    texts = pages + [pages[0]] * 200 + alike + near
+    kept = {r.doc_id: r.text for r in keep_good_documents(table(texts)).collect()}
+    assert sorted(kept) == [*range(230), *range(290, 380)]
+    assert all(footer not in kept[i] for i in range(230))
+    assert all(kept[i] == texts[i] for i in range(290, 380))
+
+
 def test_repeated_passages_keep_their_first_place(table):
     passage = "one a\ntwo b\n\nthree c\nfour d"
     docs = table(["start\n" + passage, passage + "\nown end", "one a\ntwo b", None, passage])
