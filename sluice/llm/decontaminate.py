@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.expr import let, window_hashes
+from sluice.llm.expr import let, numbered, window_hashes
 from sluice.llm.store import Workspace
 
 SHINGLE = 5
@@ -75,8 +75,11 @@ def find_items(documents: DataFrame, benchmark: DataFrame, percent: int = 80) ->
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item."""
-    return documents.join(find_items(documents, benchmark).select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+    """The documents that contain no benchmark item.  Rows without a doc_id, or
+    that repeat one, are judged by their own text."""
+    rows = numbered(documents)
+    found = find_items(rows.select(F.col("row").alias("doc_id"), "document.text"), benchmark)
+    return rows.join(found.select(F.col("doc_id").alias("row")), "row", "left_anti").select("document.*")
 
 
 def benchmark_leaks(spark, tables_dir: str) -> DataFrame:

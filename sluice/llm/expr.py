@@ -41,6 +41,11 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64(F.col("text").cast("string")).alias("content"))
 
 
+def numbered(documents: DataFrame) -> DataFrame:
+    """The same with the key as one number, never null."""
+    return packed(documents).select(F.xxhash64("row").alias("row"), "document")
+
+
 def with_text(documents: DataFrame) -> list[Column]:
     """The columns of ``documents`` out of ``document``, with what is now in the
     column ``text``; ``n_chars``, where the table has it, follows the text."""

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.components import components
+from sluice.llm.expr import numbered
 from sluice.llm.store import Workspace
 from sluice.llm.words import mix, row_chunks, shingle_hashes, text_bytes, word_hashes
 
@@ -242,11 +243,17 @@ def link_documents(documents: DataFrame, shingle: int = 4, percent: int = 85) ->
 
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
     """The documents without near duplicates: of each group that five-word
-    shingles link at 80 percent, the one with the least doc_id stays.  Documents
-    without words are in no group and stay."""
-    grouped = link_documents(documents, shingle=5, percent=80)
-    gone = grouped.where("component_id <> doc_id").select("doc_id")
-    return documents.join(gone, "doc_id", "left_anti").select(*documents.columns)
+    shingles link at 80 percent, the one with the least doc_id stays, and one
+    without a doc_id only where no other has any.  Documents without words are
+    in no group and stay.  Rows that repeat a doc_id are judged by their own text.
+    """
+    rows = numbered(documents)
+    grouped = link_documents(rows.select(F.col("row").alias("doc_id"), "document.text"), shingle=5, percent=80)
+    place = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document.doc_id", "row")
+    placed = grouped.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", place.alias("place")), "row")
+    first = placed.groupBy("component_id").agg(F.min("place").alias("first"))
+    gone = placed.join(first, "component_id").where("row <> first.row").select("row")
+    return rows.join(gone, "row", "left_anti").select("document.*")
 
 
 def near_duplicate_groups(spark, tables_dir: str) -> DataFrame:

@@ -142,6 +142,17 @@ def test_empty_tables(spark, table):
         assert result.count() == 0
 
 
+def test_rows_are_removed_by_their_own_text(spark, table):
+    """A removed row takes no other with its doc_id along, and rows without a
+    doc_id can be removed."""
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    docs = table([(1, text("a")), (2, text("a") + " more"), (2, text("b")), (None, text("a") + " end"), (None, text("c")), (None, text("c") + " end")])
+    left = [r.text for r in keep_one_of_each_group(docs).collect()]
+    assert text("a") in left and text("b") in left and len(left) == 3
+    benchmark = spark.createDataFrame([(1, text("a"))], "item_id long, text string")
+    assert sorted(r.text for r in drop_contaminated(docs, benchmark).collect()) == [text("b"), text("c"), text("c") + " end"]
+
+
 def test_stages_keep_odd_rows_and_columns(spark, table):
     """Rows without a doc_id or with a repeated one are judged by their own
     text, and columns named like a stage's own come out unchanged."""
