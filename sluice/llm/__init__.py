@@ -12,4 +12,7 @@ One module per operator; each takes and returns DataFrames:
 * ``secrets``        search for credentials by the names they are assigned to
 * ``urls``           allow and block decisions for URLs
 * ``shards``         distribution of documents over shards of equal size
+* ``negatives``      hard negatives of embedding anchors, by exact scores
+* ``centroids``      clustering of embeddings, in exact whole numbers
+* ``factorization``  quality scores learnt from labelled documents
 """
