@@ -13,7 +13,9 @@ through a distributed merge sort.  Every block sorts its own and sends them
 front-coded (without the prefix shared with the one before).  A receiving task
 merges the sorted runs with a loser tree that keeps the known common prefixes
 and compares only what lies beyond.  Equal suffixes come out side by side and
-are settled at once; the windows of the distinct ones are compared last.
+are settled at once.  Distinct ones can still share windows at different
+distances from their starts; those windows are found by hash, among the
+suffixes of one least hash at a time.
 """
 
 from __future__ import annotations
@@ -29,15 +31,15 @@ from pyspark.sql import functions as F
 
 from sluice.llm.blocks import pack, to_blob, unpack
 from sluice.llm.store import Workspace
-from sluice.llm.words import mix, text_bytes
+from sluice.llm.words import mix, row_chunks, text_bytes
 
 LENGTH = 100
 _SEED = 20  # bytes hashed at each position
-_STEP = 1 << 21
+_STEP = 1 << 18  # bytes hashed at once; bounds the working memory
 _PLACE_BITS = np.uint64(22)
 _PLACE = np.uint64((1 << 22) - 1)
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
-SUFFIXES_PER_PART = 100_000
+SUFFIXES_PER_PART = 50_000
 
 
 def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -203,19 +205,50 @@ def _sorted_runs(n_parts: int):
                 out["part"].append(int(p))
                 out["run"].append(to_blob(pa.record_batch({
                     "shared": pa.array(shared, pa.int32()), "rest": pa.array(rest, pa.large_binary()), "doc": doc[i],
-                    "row": row[i].astype(np.int32), "start": first[i] - offsets[row[i]], "block": np.full(len(i), block.as_py()),
+                    "row": row[i].astype(np.int32), "start": first[i] - offsets[row[i]], "block": np.full(len(i), block.as_py()), "seed": seeds[i],
                 })))
         return pa.table({"part": pa.array(out["part"], pa.int32()), "run": pa.array(out["run"], pa.binary())})
 
     return send
 
 
+def repeated_windows(strings: list[bytes], seeds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ranges of ``strings`` covered by windows that an earlier string of the
+    same seed has, or the same string further to the front: (string, low, high).
+    Strings of one seed stand together.  Looks at about ``_STEP`` bytes at once."""
+    ends = np.cumsum([len(s) for s in strings])
+    seen = np.zeros(0, np.uint64)  # windows of the last seed before this step
+    for a, b in row_chunks(np.concatenate(([0], ends)), _STEP):
+        length = np.diff(ends[a:b], prepend=ends[a - 1] if a else 0)
+        stop = np.cumsum(length)
+        hashes = window_hashes(np.frombuffer(b"".join(strings[a:b]), np.uint8), LENGTH)
+        owner = np.repeat(np.arange(b - a), length)[: len(hashes)]
+        at = np.flatnonzero(np.arange(len(hashes)) + LENGTH <= stop[owner])
+        windows, owner = hashes[at], owner[at]
+        again = np.ones(len(at), bool)
+        again[np.unique(windows, return_index=True)[1]] = False
+        if a and seeds[a] == seeds[a - 1]:
+            again |= np.isin(windows, seen)
+        else:
+            seen = seen[:0]
+        last = windows[seeds[a:b][owner] == seeds[b - 1]]
+        seen = np.union1d(seen, last) if seeds[a] == seeds[b - 1] else np.unique(last)
+        at, owner = at[again], owner[again]
+        if len(at):
+            first = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(owner, prepend=-1) != 0))
+            final = np.append(first[1:], len(at)) - 1
+            own = owner[first]
+            begin = (stop - length)[own]
+            yield own + a, at[first] - begin, at[final] + LENGTH - begin
+
+
 def _repeats(part: pa.Table) -> pa.Table:
     """Byte ranges that repeat an earlier string, in one row for each block."""
     runs = [unpack(r.as_py()) for r in part["run"]]
-    where = {c: np.concatenate([r.column(c).to_numpy() for r in runs]) for c in ("doc", "block", "row", "start")}
+    where = {c: np.concatenate([r.column(c).to_numpy() for r in runs]) for c in ("doc", "block", "row", "start", "seed")}
     base = np.concatenate(([0], np.cumsum([len(r) for r in runs])))
     coded = [(r.column("shared").to_pylist(), r.column("rest").to_pylist()) for r in runs]
+    del runs
     rank = np.empty(base[-1], np.int64)
     rank[np.lexsort((where["start"], where["row"], where["block"], where["doc"]))] = np.arange(base[-1])
 
@@ -234,24 +267,14 @@ def _repeats(part: pa.Table) -> pa.Table:
                 distinct.append(previous)
             previous = now
     distinct.append(previous)
-    distinct.sort()
+    del coded
 
-    # The windows of the distinct suffixes, the earliest first.
+    numbers = np.array([n for _, n, _ in distinct])
+    order = np.lexsort((rank[numbers], where["seed"][numbers]))
+    numbers = numbers[order]
     found = [(np.array(copies, np.int64), np.zeros(len(copies), np.int64), np.array(sizes, np.int64))]
-    length = np.array([len(s) for _, _, s in distinct])
-    ends = np.cumsum(length)
-    hashes = window_hashes(np.frombuffer(b"".join(s for _, _, s in distinct), np.uint8), LENGTH)
-    owner = np.repeat(np.arange(len(distinct)), length)[: len(hashes)]
-    at = np.flatnonzero(np.arange(len(hashes)) + LENGTH <= ends[owner])
-    again = np.ones(len(at), bool)
-    again[np.unique(hashes[at], return_index=True)[1]] = False
-    at = at[again]
-    if len(at):
-        first = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(owner[at], prepend=-1) != 0))
-        last = np.append(first[1:], len(at)) - 1
-        own = owner[at[first]]
-        begin = (ends - length)[own]
-        found.append((np.array([n for _, n, _ in distinct])[own], at[first] - begin, at[last] + LENGTH - begin))
+    for own, low, high in repeated_windows([distinct[i][2] for i in order], where["seed"][numbers]):
+        found.append((numbers[own], low, high))
     number, low, high = map(np.concatenate, zip(*found))
     block, row, start = (where[c][number] for c in ("block", "row", "start"))
     order = np.argsort(block, kind="stable")
@@ -265,20 +288,22 @@ def _repeats(part: pa.Table) -> pa.Table:
 
 def _cut(with_text: bool):
     def cut(blocks: pa.Table, repeats: pa.Table) -> pa.Table:
+        ranges = [unpack(r.as_py()) for r in repeats["ranges"]]
+        row, low, high = (np.concatenate([r.column(c).to_numpy() for r in ranges] or [np.zeros(0, np.int64)]) for c in ("row", "low", "high"))
+        order = np.argsort(row, kind="stable")
+        row, low, high = row[order], low[order], high[order]
         out = []
         for blob in blocks["texts"]:
             texts = unpack(blob.as_py())
             data, offsets = text_bytes(texts.column(1))
-            change = np.zeros(len(data) + 1, np.int32)
-            for ranges in repeats["ranges"]:
-                r = unpack(ranges.as_py())
-                row = offsets[r.column("row").to_numpy()]
-                np.add.at(change, row + r.column("low").to_numpy(), 1)
-                np.add.at(change, row + r.column("high").to_numpy(), -1)
-            gone = np.cumsum(change[:-1]) > 0
+            at = np.searchsorted(row, np.arange(len(offsets)))
             rows = []
-            for a, b in zip(offsets, offsets[1:]):
-                mask = gone[a:b]
+            for i, (a, b) in enumerate(zip(offsets, offsets[1:])):
+                own = slice(at[i], at[i + 1])
+                change = np.zeros(b - a + 1, np.int32)
+                np.add.at(change, low[own], 1)
+                np.add.at(change, high[own], -1)
+                mask = np.cumsum(change[:-1], dtype=np.int32) > 0
                 kept = data[a:b][~mask].tobytes()
                 rows.append((b - a, int(mask.sum()), int((np.diff(mask.astype(np.int8), prepend=0) == 1).sum()), hashlib.sha256(kept).hexdigest(), kept if with_text else None))
             size, removed, spans, digest, kept = zip(*rows)

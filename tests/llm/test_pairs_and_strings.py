@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from sluice.llm.jaccard import keep_one_of_each_group, link_documents, link_forest, part_keys
+from sluice.llm import substrings
 from sluice.llm.substrings import common_prefix, front_code, merge_runs, remove_repeated_strings
 from sluice.llm.words import text_bytes, word_hashes
 import pyarrow as pa
@@ -119,3 +120,24 @@ def test_merge_of_front_coded_runs():
 def test_empty_tables(table):
     assert link_documents(table([])).count() == 0
     assert remove_repeated_strings(table([])).count() == 0
+
+
+def test_repeated_windows_across_steps(monkeypatch):
+    """The same ranges come out whether strings are looked at in one step or many."""
+    monkeypatch.setattr(substrings, "LENGTH", 3)
+    rng = random.Random(8)
+    seeds = np.array(sorted(rng.randrange(6) for _ in range(60)))
+    # Strings of different seeds share no window.
+    strings = [bytes(3 * seed + rng.choice([1, 2, 3]) for _ in range(rng.randrange(3, 12))) for seed in seeds]
+    expected, seen = set(), set()
+    for i, (seed, s) in enumerate(zip(seeds, strings)):
+        for j in range(len(s) - 2):
+            window = (seed, s[j : j + 3])
+            if window in seen:
+                expected |= {(i, j), (i, j + 1), (i, j + 2)}
+            seen.add(window)
+    for step in (1, 20, 75, 10_000):
+        monkeypatch.setattr(substrings, "_STEP", step)
+        found = {(i, j) for own, low, high in substrings.repeated_windows(strings, seeds)
+                 for i, a, b in zip(own, low, high) for j in range(a, b)}
+        assert found == expected
