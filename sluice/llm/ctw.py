@@ -24,8 +24,8 @@ from sluice.llm.store import Workspace
 from sluice.llm.words import LOWER, row_chunks, text_bytes, word_hashes
 
 DEPTH = 4
-_PIECE = 1_000_000  # bytes whose strings are ranked at once; bounds the working memory
-_TABLE = 1 << 24
+_PIECE = 500_000  # bytes whose strings are ranked at once; bounds the working memory
+_TABLE = 1 << 22
 PART_STRINGS = 50_000  # strings whose contexts are mixed in one task, on average
 WORD, STRING = 0, 1
 END = np.uint64(0x5EED0E4DD0C5)  # the token that ends a text
@@ -71,6 +71,28 @@ def _sum_by(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return distinct, *(np.bincount(place, v, len(distinct)).astype(np.int64) for v in values)
 
 
+class Counts:
+    """Keys in order with their counts in training texts and in all texts."""
+
+    def __init__(self):
+        self.keys = np.zeros(0, np.int64)
+        self.trained = self.total = np.zeros(0, np.int32)
+
+    def add(self, keys: np.ndarray, trained: np.ndarray, total: np.ndarray) -> None:
+        """Add the counts of more distinct keys, in order too."""
+        trained, total = trained.astype(np.int32), total.astype(np.int32)
+        at = np.searchsorted(self.keys, keys)
+        known = np.zeros(len(keys), bool)
+        inside = at < len(self.keys)
+        known[inside] = self.keys[at[inside]] == keys[inside]
+        self.trained[at[known]] += trained[known]
+        self.total[at[known]] += total[known]
+        new = ~known
+        self.keys = np.insert(self.keys, at[new], keys[new])
+        self.trained = np.insert(self.trained, at[new], trained[new])
+        self.total = np.insert(self.total, at[new], total[new])
+
+
 def _block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each word and byte string occurs in a block: in training texts
     and in all texts."""
@@ -79,24 +101,25 @@ def _block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             texts = unpack(blob.as_py())
             data, offsets = text_bytes(texts.column(1))
             train = ~texts.column(2).to_numpy(zero_copy_only=False)
-            words, at = word_hashes(data, offsets)
-            ends = np.full(len(train), END)
-            weight = np.concatenate((np.repeat(train, np.diff(at)), train))
-            found = {WORD: _sum_by(np.concatenate((words, ends)), weight, np.ones(len(weight)))}
-            parts = []
+            found = {WORD: Counts(), STRING: Counts()}
             for a, b in row_chunks(offsets, _PIECE):
-                codes, ids, rows = byte_strings(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-                parts.append((codes, np.bincount(ids, np.repeat(train[a:b], np.diff(rows)), len(codes)), np.bincount(ids, minlength=len(codes))))
-            found[STRING] = _sum_by(*map(np.concatenate, zip(*parts)))
-            for kind, (keys, trained, total) in found.items():
+                piece, at = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
+                words, word_at = word_hashes(piece, at)
+                weight = np.concatenate((np.repeat(train[a:b], np.diff(word_at)), train[a:b]))
+                words = np.concatenate((words, np.full(b - a, END))).view(np.int64)
+                found[WORD].add(*_sum_by(words, weight, np.ones(len(weight))))
+                codes, ids, rows = byte_strings(piece, at)
+                total = np.bincount(ids, minlength=len(codes))
                 used = total > 0
-                for i in range(0, len(keys), 100_000):
+                trained = np.bincount(ids, np.repeat(train[a:b], np.diff(rows)), len(codes))
+                found[STRING].add(codes[used], trained[used], total[used])
+            for kind, counts in found.items():
+                for i in range(0, len(counts.keys), 100_000):
                     part = slice(i, i + 100_000)
-                    u = used[part]
-                    n = int(u.sum())
+                    n = len(counts.keys[part])
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(n, block.as_py())), pa.array(np.full(n, kind, np.int32)),
-                        pa.array(keys[part][u].astype(np.uint64).view(np.int64)), pa.array(trained[part][u]), pa.array(total[part][u]),
+                        pa.array(np.full(n, block.as_py())), pa.array(np.full(n, kind, np.int32)), pa.array(counts.keys[part]),
+                        pa.array(counts.trained[part].astype(np.int64)), pa.array(counts.total[part].astype(np.int64)),
                     ], ["block", "kind", "key", "trained", "total"])
 
 
@@ -201,12 +224,13 @@ def _score_block(trained_tokens: int, distinct_tokens: int):
     unseen = trained_tokens + 0.5 * (distinct_tokens + 1)
 
     def score(blocks: pa.Table, values: pa.Table) -> pa.Table:
-        kind = values["kind"].to_numpy()
+        kind, all_keys, all_values = (values[c].to_numpy() for c in ("kind", "key", "value"))
         known = {}
         for k in (WORD, STRING):
-            keys, value = values["key"].to_numpy()[kind == k], values["value"].to_numpy()[kind == k]
+            keys, value = all_keys[kind == k], all_values[kind == k]
             order = np.argsort(keys)
             known[k] = (keys[order], value[order])
+        del values, kind, all_keys, all_values, keys, value, order
 
         def look_up(k: int, wanted: np.ndarray, missing: np.ndarray) -> np.ndarray:
             keys, value = known[k]
@@ -220,20 +244,23 @@ def _score_block(trained_tokens: int, distinct_tokens: int):
             texts = unpack(blob.as_py())
             data, offsets = text_bytes(texts.column(1))
             held_out = texts.column(2).to_numpy(zero_copy_only=False)
-            n = len(held_out)
-            words, at = word_hashes(data, offsets)
-            row = np.concatenate((np.repeat(np.arange(n), np.diff(at)), np.arange(n)))
-            # A word that no other text has was not worth a reply.
-            count = look_up(WORD, np.concatenate((words, np.full(n, END))).view(np.int64), (~held_out[row]).astype(float))
-            base = np.bincount(row, np.log10((count + 0.5) / unseen), n)
-            n_known = np.bincount(row, count > 0, n).astype(np.int64)
-            total = []
+            columns = []
             for a, b in row_chunks(offsets, _PIECE):
-                codes, ids, rows = byte_strings(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-                total.append(np.add.reduceat(look_up(STRING, codes, np.zeros(len(codes)))[ids], rows[:-1]))
+                n, piece, at = b - a, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
+                words, word_at = word_hashes(piece, at)
+                row = np.concatenate((np.repeat(np.arange(n), np.diff(word_at)), np.arange(n)))
+                # A word that no other text has was not worth a reply.
+                missing = (~held_out[a:b][row]).astype(float)
+                count = look_up(WORD, np.concatenate((words, np.full(n, END))).view(np.int64), missing)
+                codes, ids, rows = byte_strings(piece, at)
+                columns.append((
+                    np.diff(word_at) + 1, np.bincount(row, count > 0, n).astype(np.int64), np.bincount(row, np.log10((count + 0.5) / unseen), n),
+                    np.add.reduceat(look_up(STRING, codes, np.zeros(len(codes)))[ids], rows[:-1]),
+                ))
+            n_tokens, n_known, base, total = map(np.concatenate, zip(*columns))
             out.append(pa.table({
-                "doc_id": texts.column(0), "held_out": texts.column(2), "n_tokens": np.diff(at) + 1, "n_known": n_known,
-                "train_tokens": np.full(n, trained_tokens), "base_score": base, "score": np.concatenate(total),
+                "doc_id": texts.column(0), "held_out": texts.column(2), "n_tokens": n_tokens, "n_known": n_known,
+                "train_tokens": np.full(len(base), trained_tokens), "base_score": base, "score": total,
             }))
         return pa.concat_tables(out)
 
