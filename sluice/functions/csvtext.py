@@ -73,3 +73,16 @@ def padded(values_col, width_col) -> Column:
     w = F.col(width_col) if isinstance(width_col, str) else width_col
     seq = F.when(w > 0, F.sequence(F.lit(0), w - 1)).otherwise(F.array().cast("array<int>"))
     return F.transform(seq, lambda i: F.get(v, i.cast("int")))
+
+
+def unique_names(names: list[str], taken: list[str] = ()) -> list[str]:
+    """Parquet column names for a header: blank names become ``_c<i>``; names
+    that are repeated (ignoring case) or ``taken`` get their position appended."""
+    out, seen = [], set(taken)
+    for i, n in enumerate(names):
+        name = n if n.strip() else f"_c{i}"
+        while name.lower() in seen:
+            name = f"{name}{i}"
+        seen.add(name.lower())
+        out.append(name)
+    return out

@@ -7,8 +7,8 @@ files to read; ``rejected`` or ``missing`` otherwise).  :func:`convert`
 1. reads the files of each format in one distributed pass and works out each
    file's outcome (loaded, empty, failed) and record count;
 2. writes each loaded file's records as exactly one Parquet file at its target
-   (staged under the run's own folder, then moved into place, replacing only
-   that target);
+   (staged under the run's own folder, then moved into place by tasks, replacing
+   only that target; see :mod:`sluice.sources.publish`);
 3. returns the outcomes, persisted in the run folder so the report does not
    re-read the landing content.
 
@@ -21,12 +21,11 @@ text and cause.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.functions.csvtext import unique_names
 from sluice.operators import csv as CSV
 from sluice.operators import documents as D
 from sluice.operators import sqldump as S
@@ -35,6 +34,7 @@ from sluice.plans import ledger as LG
 from sluice.session import new_run_id
 from sluice.sources import fs
 from sluice.sources import landing as L
+from sluice.sources import publish as PB
 
 OUTCOME_COLUMNS = ["object_id", "key", "size", "modified_at", "fmt", "target", "status", "reason", "n_rows", "n_bad"]
 
@@ -48,79 +48,36 @@ def _outcome(df: DataFrame) -> DataFrame:
     )
 
 
-def unique_names(names: list[str], taken: list[str] = ()) -> list[str]:
-    """Parquet column names for a header: blank names become ``_c<i>``; names
-    that are repeated (ignoring case) or ``taken`` get their position appended."""
-    out, seen = [], set(taken)
-    for i, n in enumerate(names):
-        name = n if n.strip() else f"_c{i}"
-        while name.lower() in seen:
-            name = f"{name}{i}"
-        seen.add(name.lower())
-        out.append(name)
-    return out
-
-
 class Writer:
-    """Stages per-target Parquet output and publishes one file per target."""
+    """Stages per-target Parquet output, one file for each target."""
 
-    def __init__(self, spark: SparkSession, bronze_root: str, work_dir: str):
+    def __init__(self, spark: SparkSession, work_dir: str):
         self.spark = spark
-        self.bronze_root = bronze_root.rstrip("/")
         self.staging = f"{work_dir}/staging-{new_run_id()}"  # a repeated run starts afresh
         self.bad_statements = f"{work_dir}/bad_statements"
-        self.n = 0
-        self.empty = []  # (staged file, target)
+        self.bare: DataFrame | None = None  # (target, header) of files with columns and no rows
 
     def stage(self, rows: DataFrame) -> None:
         """``rows`` carries ``_tid`` (target id); one task per target writes
         all of its rows, so each target folder gets a single file."""
-        self.n += 1
-        (
-            rows.repartition("_tid")
-            .write.mode("errorifexists")
-            .partitionBy("_tid")
-            .parquet(f"{self.staging}/part-{self.n:04d}")
-        )
+        rows.repartition("_tid").write.mode("append").partitionBy("_tid").parquet(self.staging)
 
-    def stage_empty(self, names: list[str], targets: list[str]) -> None:
-        """One file without rows, to be published at each of ``targets``."""
-        path = f"{self.staging}/empty-{new_run_id()}"
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        self.spark.createDataFrame([], schema).coalesce(1).write.parquet(path)
-        (name,) = [f for f in fs.list_names(self.spark, path) if f.endswith(".parquet")]
-        self.empty += [(f"{path}/{name}", t) for t in targets]
-
-    def publish(self, targets: DataFrame) -> None:
-        """Move each staged file to ``<bronze_root>/<target>``.  ``targets``
-        maps ``_tid`` to ``target``; only paths reach the driver."""
-        mapping = {r["_tid"]: r["target"] for r in targets.select("_tid", "target").distinct().collect()}
-        for group in fs.list_names(self.spark, self.staging, dirs_only=True):
-            base = f"{self.staging}/{group}"
-            for sub in fs.list_names(self.spark, base, dirs_only=True):
-                m = re.match(r"_tid=(-?\d+)$", sub)
-                if not m:
-                    continue
-                files = [f for f in fs.list_names(self.spark, f"{base}/{sub}") if f.endswith(".parquet")]
-                if len(files) != 1:
-                    raise RuntimeError(f"expected one staged file in {base}/{sub}, found {len(files)}")
-                target = mapping[int(m.group(1))]
-                fs.rename(self.spark, f"{base}/{sub}/{files[0]}", f"{self.bronze_root}/{target}")
-        for staged, target in self.empty:
-            fs.copy(self.spark, staged, f"{self.bronze_root}/{target}")
-        fs.delete_own(self.spark, self.staging)
+    def prepare(self, loaded: DataFrame, journal: str) -> None:
+        """Write down which staged file belongs at which target."""
+        moves = _with_tid(loaded).select("_tid", "target", F.lit(None).cast("array<string>").alias("header"))
+        if self.bare is not None:
+            moves = moves.unionByName(_with_tid(self.bare).select("_tid", "target", "header"))
+        moves = moves.select(F.lit(self.staging).alias("staging"), F.col("_tid").alias("tid"), "target", "header")
+        c = moves.agg(F.countDistinct("target").alias("t"), F.countDistinct("tid").alias("h")).first()
+        if c["t"] != c["h"]:
+            raise RuntimeError("target ids collide; cannot stage this batch")
+        moves.write.mode("overwrite").parquet(journal)
 
 
 def _with_tid(df: DataFrame) -> DataFrame:
     return df.withColumn("_tid", F.xxhash64("target"))
 
 
-def _check_ids(loaded: DataFrame) -> None:
-    c = loaded.agg(F.countDistinct("target").alias("t"), F.countDistinct(F.xxhash64("target")).alias("h")).first()
-    if c["t"] != c["h"]:
-        raise RuntimeError("target ids collide; cannot stage this batch")
-
-
 def by_columns(spark, rows: DataFrame, columns: str, path: str):
     """Write ``rows`` in one part for each value of ``columns`` and yield that
     value with the part read back.  Column lists are far fewer than files."""
@@ -148,9 +105,8 @@ def _csv(spark, lines, files, work_dir, writer: Writer | None, header_only: bool
         written = spark.read.schema(data.schema).parquet(path)
         counts = written.groupBy("object_id").agg(F.count(F.when(F.col("record_no") > 0, 1)).alias("n_rows"))
         if header_only:
-            bare = written.filter(F.col("record_no") == 0).join(counts.filter(F.col("n_rows") == 0), "object_id")
-            for r in bare.groupBy("header").agg(F.collect_list("target").alias("targets")).collect():
-                writer.stage_empty(unique_names(r["header"]), r["targets"])
+            headers = written.filter(F.col("record_no") == 0)
+            writer.bare = headers.join(counts.filter(F.col("n_rows") == 0), "object_id").select("target", "header")
     return (
         files.join(counts, "object_id", "left")
         .withColumn("n_rows", F.coalesce("n_rows", F.lit(0)))
@@ -281,11 +237,21 @@ def convert(
     bronze_root: str | None,
     work_dir: str,
     header_only: bool = False,
+    publish: bool = True,
 ) -> DataFrame:
     """Work out outcomes for ``plan`` and, when ``bronze_root`` is given,
     write every loaded file to ``<bronze_root>/<target>``.  With ``header_only``
     a CSV file without records gives a file without rows.  Returns outcomes
-    (``OUTCOME_COLUMNS``) read back from the run folder."""
+    (``OUTCOME_COLUMNS``) read back from the run folder.
+
+    A run that was stopped while it published is finished by a call with the
+    same ``work_dir``, which converts nothing again and does not look at
+    ``plan``.  Without ``publish`` the files are left staged for such a call."""
+    out_path, journal = f"{work_dir}/outcomes", f"{work_dir}/journal"
+    if bronze_root and PB.is_prepared(spark, journal):
+        if publish:
+            PB.finish(spark, journal, bronze_root)
+        return spark.read.parquet(out_path)
     lines = L.read_table(spark, tables_dir, L.LINES)
     plan_path = f"{work_dir}/plan"
     plan.select("object_id", "key", "size", "modified_at", "fmt", "target", "status", "reason").write.mode(
@@ -293,7 +259,7 @@ def convert(
     ).parquet(plan_path)
     plan = spark.read.parquet(plan_path)
     todo = plan.filter(F.col("status").isNull()).drop("status", "reason")
-    writer = Writer(spark, bronze_root, work_dir) if bronze_root else None
+    writer = Writer(spark, work_dir) if bronze_root else None
     parts = [
         _outcome(plan.filter(F.col("status").isNotNull()).withColumn("n_rows", F.lit(None)).withColumn("n_bad", F.lit(None)))
     ]
@@ -306,13 +272,12 @@ def convert(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    out_path = f"{work_dir}/outcomes"
     out.write.mode("overwrite").parquet(out_path)
     out = spark.read.parquet(out_path)
     if writer is not None:
-        loaded = out.filter(F.col("status") == "loaded")
-        _check_ids(loaded)
-        writer.publish(_with_tid(loaded))
+        writer.prepare(out.filter(F.col("status") == "loaded"), journal)
+        if publish:
+            PB.finish(spark, journal, bronze_root)
     for name in ("plan", "csv", "json", "xml", "sql"):
         fs.delete_own(spark, f"{work_dir}/{name}")
     return out

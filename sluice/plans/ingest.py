@@ -22,6 +22,7 @@ from sluice.session import new_run_id, run_folder
 from sluice.sources import folder as FO
 from sluice.sources import fs
 from sluice.sources import landing as L
+from sluice.sources import publish as PB
 
 DAILY_DEFAULT_DAY = "2026-03-05"
 
@@ -36,13 +37,19 @@ class Run:
         self.bronze_root = bronze_root or f"{base}/out"
         self.ledger_path = ledger_path or f"{base}/ledger"
 
+    def stopped(self, spark: SparkSession) -> bool:
+        """True when an earlier attempt staged all files but did not publish them all."""
+        return PB.is_prepared(spark, f"{self.work}/journal")
+
 
 def _current(spark, tables_dir) -> DataFrame:
     return L.current_objects(L.read_table(spark, tables_dir, L.OBJECTS))
 
 
-def _finish(spark, tables_dir, plan, run: Run, attempt=None, header_only: bool = False) -> DataFrame:
-    out = CV.convert(spark, tables_dir, plan, run.bronze_root, run.work, header_only)
+def _finish(spark, tables_dir, plan, run: Run, attempt=None, header_only: bool = False, publish: bool = True) -> DataFrame:
+    out = CV.convert(spark, tables_dir, plan, run.bronze_root, run.work, header_only, publish)
+    if not publish:
+        return out
     LG.append(run.ledger_path, CV.ledger_rows(out, run.run_id, attempt), run.run_id)
     return out
 
@@ -183,12 +190,15 @@ def default_keys(current: DataFrame, date_part: str = "2026/Mar/10") -> DataFram
 
 def keys_plan(current: DataFrame, keys: DataFrame) -> DataFrame:
     """Resolve named keys to current objects; unknown keys are ``missing``, and
-    keys that would write the same target are all rejected."""
+    a key whose target any other current key would write too is rejected, named
+    or not: else a later run could replace this one's output."""
     named = keys.select("key").distinct()
-    j = named.join(current, "key", "left")
-    planned = entity_plan(j, formats=tuple(K.FORMATS))
-    marked = M.mark_collisions(planned.filter(F.col("target").isNotNull()).select("key", "target").distinct())
-    clash = marked.filter("collides").select("key", F.lit("target_collision").alias("_clash"))
+    planned = entity_plan(named.join(current, "key", "left"), formats=tuple(K.FORMATS))
+    reached = entity_plan(current.select("key").distinct(), formats=tuple(K.FORMATS))
+    clash = (
+        M.mark_collisions(reached.filter(F.col("target").isNotNull()).select("key", "target"))
+        .filter("collides").select("key", F.lit("target_collision").alias("_clash"))
+    )
     planned = (
         planned.join(clash, "key", "left")
         .withColumn("reason", F.coalesce("reason", "_clash"))
@@ -242,18 +252,27 @@ def ingest_routed(spark: SparkSession, tables_dir: str, routed: DataFrame, run:
     return _finish(spark, tables_dir, plan, run)
 
 
-def ingest_folder(spark: SparkSession, folder: str, bronze_root=None, ledger_path=None, run_id=None) -> DataFrame:
+def ingest_folder(
+    spark: SparkSession, folder: str, bronze_root=None, ledger_path=None, run_id=None, publish: bool = True
+) -> DataFrame:
     """Convert the files of all four formats below a real landing folder.  Files
-    in a daily drop follow its rules, all others those of named keys."""
+    in a daily drop follow its rules, all others those of named keys.
+
+    Without ``publish`` the files are converted and left staged.  A later call
+    with the same ``run_id`` publishes them, as it does for a run that was
+    stopped while publishing; the folder is not read again then."""
     run = Run(spark, "ingest_folder", bronze_root, ledger_path, run_id)
+    report = ["key", "size", "status", "target", "n_rows"]
+    if run.stopped(spark):
+        return _finish(spark, None, None, run, publish=publish).select(report)
     tables = f"{run.work}/tables-{new_run_id()}"
     files = FO.import_folder(spark, folder, tables)
     daily = daily_plan(files, K.FORMATS, "0001-01-01", "9999-12-31")
     others = keys_plan(files, files.join(daily.select("key"), "key", "left_anti"))
     columns = ["object_id", "key", "size", "modified_at", "fmt", "target", "status", "reason"]
-    out = _finish(spark, tables, daily.select(columns).unionByName(others.select(columns)), run)
+    out = _finish(spark, tables, daily.select(columns).unionByName(others.select(columns)), run, publish=publish)
     fs.delete_own(spark, tables)
-    return out.select("key", "size", "status", "target", "n_rows")
+    return out.select(report)
 
 
 def ingest_incremental(spark: SparkSession, tables_dir: str, bronze_root=None, ledger_path=None, run_id=None) -> DataFrame:

@@ -8,6 +8,7 @@ is read in parallel.  Spark's own file readers pass over names that begin with
 from __future__ import annotations
 
 import io
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,8 +26,9 @@ _ROWS = 10_000
 
 
 def open_folder(root: str) -> tuple[pafs.FileSystem, str]:
-    """File system and path of a folder, given as a path or a URI."""
-    plain = root if "://" in root else root.removeprefix("file:")
+    """File system and path of a folder, given as a path or a URI.  Spark's
+    names for S3 (``s3a``, ``s3n``) mean the same store."""
+    plain = re.sub("^s3[an]://", "s3://", root) if "://" in root else root.removeprefix("file:")
     return pafs.FileSystem.from_uri(plain.rstrip("/"))
 
 

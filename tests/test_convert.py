@@ -61,6 +61,9 @@ def test_keys_with_one_target_are_rejected(spark, export, tmp_path):
     b = "accounts/Full_load/files/2026/Mar/10/x.json"
     rows = _ingest(spark, export({a: "h\n1", b: '{"h": 2}'}), tmp_path)
     assert {(r.status, r.reason) for r in rows.values()} == {("rejected", "target_collision")}
+    # The other key need not be named: a later run could name it.
+    (row,) = ingest.ingest_keys(spark, str(tmp_path), [a], bronze_root=str(tmp_path / "out")).collect()
+    assert (row.status, row.reason) == ("rejected", "target_collision")
 
 
 def test_odd_names_are_published_as_they_are(spark, export, tmp_path):
