@@ -1,10 +1,13 @@
 """Whole-file JSON and XML documents from content lines.
 
-Line-level facts (blank lines, whether a line is one complete JSON value)
-are computed per line.  Questions about a whole document -- is the file one
-JSON value, which ``<row>`` elements does it hold -- need the document text,
-which is assembled per file; parsing then stays JVM-side (``from_json``,
-``json_array_length``, ``from_xml``).
+A JSON file is never gathered in one row.  No JSON string contains a line break,
+so each line shows by itself how many brackets it opens and closes.  A running
+sum gives the depth at the end of each line, and where an array's top level shows
+behind a comma the file can be cut.  The parts hold whole elements; tasks parse
+them independently (:func:`json_parts`).
+
+XML documents are assembled per file.  All parsing stays JVM-side
+(``from_json``, ``json_array_length``, ``from_xml``).
 """
 
 from __future__ import annotations
@@ -12,7 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.operators.scan import running
+
 _BOM = "^\ufeff"
+LINES_PER_BLOCK = 4096
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def texts(lines: DataFrame) -> DataFrame:
@@ -35,25 +42,59 @@ def is_one_json_value(text) -> Column:
     """True when the text, surrounding white space aside, is exactly one JSON
     value.  In brackets it must be an array of length one, and with another
     value behind it one of length two: text after a complete value would hide
-    the second."""
+    the second.  The parser takes strings in single quotes; JSON does not."""
     t = F.col(text) if isinstance(text, str) else text
     size = lambda end: F.json_array_length(F.concat(F.lit("["), t, F.lit(end)))
-    return F.coalesce((size("]") == 1) & (size(",0]") == 2), F.lit(False))
-
-
-def json_shape(text) -> Column:
-    """array, object or scalar for a one-value text (by its first character)."""
-    t = F.col(text) if isinstance(text, str) else text
-    first = F.substring(F.ltrim(F.regexp_replace(t, r"^\s+", "")), 1, 1)
-    return F.when(first == "[", F.lit("array")).when(first == "{", F.lit("object")).otherwise(F.lit("scalar"))
+    single = F.contains(t, F.lit("'")) & F.contains(F.regexp_replace(t, _JSON_STRING, ""), F.lit("'"))
+    return F.coalesce((size("]") == 1) & (size(",0]") == 2) & ~single, F.lit(False))
+
+
+def json_parts(lines: DataFrame) -> DataFrame:
+    """JSON files cut into parts of whole records: ``object_id, part, records``
+    (JSON texts; null where the part is malformed), ``shape`` (array, object or
+    scalar, by the file's first character) and ``ends`` (the value ends here).
+
+    A part ends behind a line that leaves all brackets closed, or that ends with
+    a comma between the elements of a top-level array.  So an array with many
+    lines has many parts, a value in one line has one, and only an element that
+    itself spans lines is put together."""
+    text = F.regexp_replace("text", rf"{_BOM}|\s+$", "")
+    d = lines.select("object_id", "line_no", text.alias("text")).filter(F.col("text").rlike(r"\S"))
+    first = d.groupBy("object_id").agg(F.min_by(F.regexp_extract("text", r"^\s*(\S)", 1), "line_no").alias("_first"))
+    marks = F.regexp_replace("text", _JSON_STRING + r'|[^"\[\]{}]++|"', "")
+    opened = F.length(F.regexp_replace(marks, r"[\]}]", ""))
+    d = d.withColumn("_change", 2 * opened - F.length(marks)).join(first, "object_id")
+    block = F.floor(F.col("line_no") / LINES_PER_BLOCK)
+    d = running(d, ["object_id"], ["line_no"], block, {"_depth": ("sum", "_change", True)})
+    closed = F.col("_depth") <= 0
+    between = (F.col("_first") == "[") & (F.col("_depth") == 1) & F.endswith("text", F.lit(","))
+    d = d.withColumn("_cut", (closed | between).cast("int"))
+    d = running(d, ["object_id"], ["line_no"], block, {"part": ("sum", "_cut", False)})
+    parts = d.groupBy("object_id", "part").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("line_no", "text"))), lambda x: x["text"]), "\n").alias("text"),
+        F.first("_first").alias("_first"), F.bool_or(closed).alias("ends"),
+    )
+    # What an array's part holds between the outer brackets and without its last comma.
+    inner = F.when(F.col("part") == 0, F.regexp_replace("text", r"^\s*\[", "")).otherwise(F.col("text"))
+    inner = F.when(F.col("ends"), F.regexp_replace(inner, r"\]$", "")).otherwise(F.regexp_replace(inner, ",$", ""))
+    elements = F.concat(F.lit("["), inner, F.lit("]"))
+    found = F.from_json(elements, "array<string>")
+    # Only a whole array may be empty; else a comma has nothing at one side.
+    filled = (F.size(found) > 0) | ((F.col("part") == 0) & F.col("ends"))
+    return parts.select(
+        "object_id", "part", "ends",
+        F.when(F.col("_first") == "[", "array").when(F.col("_first") == "{", "object").otherwise("scalar").alias("shape"),
+        F.when(F.col("_first") == "[", F.when(is_one_json_value(elements) & filled, found))
+        .when(is_one_json_value("text"), F.array("text")).alias("records"),
+    )
 
 
-def json_elements(text) -> Column:
-    """Records of a one-value text as JSON strings: the elements of an
-    array, or the object itself."""
-    t = F.col(text) if isinstance(text, str) else text
-    shape = json_shape(t)
-    return F.when(shape == "array", F.from_json(t, "array<string>")).when(shape == "object", F.array(t))
+def json_values(parts: DataFrame) -> DataFrame:
+    """``object_id, one_value, shape, n_records`` per file with text: whether
+    it is exactly one JSON value, and how many records an array or object has."""
+    one = F.bool_and(F.col("records").isNotNull()) & (F.count_if("ends") == 1) & F.max_by("ends", "part")
+    return parts.groupBy("object_id").agg(
+        one.alias("one_value"), F.first("shape").alias("shape"), F.sum(F.size("records")).alias("n_records"))
 
 
 def json_line_flags(lines: DataFrame) -> DataFrame:

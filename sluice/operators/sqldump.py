@@ -29,7 +29,8 @@ _QUOTED = rf"^{_Q}$"
 _STATEMENT = r"(?i)^insert\s+into\s"
 _TABLE = r"(?i)^insert\s+into\s+([^\s(]+)"
 _COLUMNS = r"(?i)^insert\s+into\s+[^\s(]+\s*\(([^)]*)\)\s*values\b"
-_VALUES = r"(?is)\bvalues\b(.*)$"
+# The keyword follows the table and its column list, which can name a column so.
+_VALUES = r"(?is)^insert\s+into\s+[^\s(]+\s*(?:\([^)]*\))?.*?\bvalues\b(.*)$"
 # Everything before a -- comment that is outside quotes.
 _BEFORE_COMMENT = r"^((?:'(?:[^']++|'')*+'|[^'-]|-(?!-))*+)--.*$"
 _IDENT_QUOTES = r"^[`\"\[]|[`\"\]]$"
@@ -192,3 +193,9 @@ def statement_problem() -> Column:
         .when(F.exists(toks, lambda tk: F.exists(tk, lambda x: literal_kind(x).isNull())), F.lit("non_literal"))
         .when(F.exists(toks, lambda tk: F.size(tk) != F.size("columns")), F.lit("count_mismatch"))
     )
+
+
+def of_first_table(statements: DataFrame) -> DataFrame:
+    """The statements for the table that a dump fills first."""
+    first = statements.groupBy("object_id").agg(F.min_by("table_name", "line_no").alias("_first"))
+    return statements.join(first, "object_id").filter(F.lower("table_name") == F.lower("_first")).drop("_first")

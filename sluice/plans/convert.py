@@ -125,8 +125,11 @@ def record_schema(record: str) -> Column:
 
 
 def _json(spark, lines, files, work_dir, writer: Writer | None):
-    facts = DR.json_file_facts(files, lines)
-    n = F.size(D.json_elements("text"))
+    path = f"{work_dir}/json_parts"
+    D.json_parts(L.content_of(lines, files)).write.mode("overwrite").parquet(path)
+    parts = spark.read.parquet(path)
+    facts = files.join(D.json_values(parts), "object_id", "left").withColumn("one_value", F.coalesce("one_value", F.lit(False)))
+    n = F.col("n_records")
     status = (
         F.when((F.col("size") == 0) | (F.col("one_value") & (F.col("shape") == "array") & (n == 0)), F.lit("empty"))
         .when(~F.col("one_value") | (F.col("shape") == "scalar"), F.lit("failed"))
@@ -134,25 +137,22 @@ def _json(spark, lines, files, work_dir, writer: Writer | None):
     )
     reason = F.when(status == "failed", F.when(F.col("one_value"), F.lit("not_records")).otherwise(F.lit("json_malformed")))
     out = facts.select(
-        "object_id", "text",
+        *files.columns,
         status.alias("status"),
         reason.alias("reason"),
         F.when(status == "loaded", n).when(status == "empty", F.lit(0)).alias("n_rows"),
         F.lit(None).cast("bigint").alias("n_bad"),
     )
-    path = f"{work_dir}/json_outcomes"
-    out.write.mode("overwrite").parquet(path)
-    out = spark.read.parquet(path)
     if writer is not None:
-        loaded = out.filter(F.col("status") == "loaded").join(files.select("object_id", "target"), "object_id")
-        el = loaded.select("target", F.explode(D.json_elements("text")).alias("record"))
+        loaded = out.filter(F.col("status") == "loaded").select("object_id", "target")
+        el = parts.join(loaded, "object_id").select("target", F.explode("records").alias("record"))
         schemas = el.groupBy("target").agg(record_schema("record").alias("schema"))
         for schema, part in by_columns(spark, el.join(schemas, "target"), "schema", f"{work_dir}/records"):
             if schema.startswith("STRUCT<") and schema != "STRUCT<>":
                 writer.stage(_with_tid(part).select("_tid", F.from_json("record", schema).alias("_r")).select("_tid", "_r.*"))
             else:  # elements that are not objects
                 writer.stage(_with_tid(part).select("_tid", F.col("record").alias("value")))
-    return files.join(out.drop("text"), "object_id")
+    return out
 
 
 def _xml(spark, lines, files, work_dir, writer: Writer | None, tag: str = D.ROW_TAG):

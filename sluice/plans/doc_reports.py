@@ -26,27 +26,24 @@ def doc_content(spark: SparkSession, tables_dir: str, suffix: str, cond=None):
     return files, L.content_of(L.read_table(spark, tables_dir, L.LINES), files)
 
 
-def json_file_facts(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per JSON file: text, one_value, shape and line-level counts.  Files
-    without lines (zero bytes) are included with empty text."""
-    flags = D.json_line_flags(lines)
-    first = (
-        flags.filter(~F.col("blank"))
+def json_file_facts(files: DataFrame, lines: DataFrame, parts: DataFrame | None = None) -> DataFrame:
+    """Per JSON file: one_value, shape, n_records and line-level counts.  Files
+    without lines (zero bytes) are included."""
+    by_line = (
+        D.json_line_flags(lines).filter(~F.col("blank"))
         .groupBy("object_id")
         .agg(F.min_by("complete", "line_no").alias("first_complete"),
              F.count(F.when(F.col("complete"), 1)).alias("n_values"),
              F.count(F.lit(1)).alias("n_nonblank_lines"),
              F.bool_and("complete").alias("all_complete"),
-             F.bool_and("is_object").alias("all_objects"))
+             F.bool_or("is_object").alias("any_object"))
     )
-    t = D.texts(lines)
-    f = files.select("object_id", "key", "size").join(t, "object_id", "left").join(first, "object_id", "left")
+    values = D.json_values(D.json_parts(lines) if parts is None else parts)
+    f = files.select("object_id", "key", "size").join(values, "object_id", "left").join(by_line, "object_id", "left")
     return (
-        f.withColumn("text", F.coalesce("text", F.lit("")))
-        .withColumn("n_nonblank_lines", F.coalesce("n_nonblank_lines", F.lit(0)).cast("bigint"))
+        f.withColumn("n_nonblank_lines", F.coalesce("n_nonblank_lines", F.lit(0)).cast("bigint"))
         .withColumn("n_values", F.coalesce("n_values", F.lit(0)).cast("bigint"))
-        .withColumn("one_value", D.is_one_json_value("text"))
-        .withColumn("shape", F.when(F.col("one_value"), D.json_shape("text")))
+        .withColumn("one_value", F.coalesce("one_value", F.lit(False)))
     )
 
 
@@ -78,25 +75,32 @@ def json_lines_misread(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def json_lines_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of JSON Lines files, one per non-blank line."""
+def json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``source_key, line_no, text, valid`` of every non-blank line of the JSON
+    Lines files: those that are not one JSON value but have a line that is an
+    object.  ``valid`` lines are objects; the others are to be kept aside."""
     files, lines = doc_content(spark, tables_dir, ".json")
-    f = json_file_facts(files, lines).filter(~F.col("one_value") & F.col("all_objects"))
+    f = json_file_facts(files, lines).filter(~F.col("one_value") & F.col("any_object"))
     flags = D.json_line_flags(lines).filter(~F.col("blank")).join(f.select("object_id", "key"), "object_id")
-    rec = F.from_json("_t", SHIPMENT_FIELDS)
-    return flags.select(
-        F.col("key").alias("source_key"), "line_no",
-        F.when(F.col("is_object"), rec["shipment_id"]).alias("shipment_id"),
-        F.when(F.col("is_object"), rec["status"]).alias("status"),
-        F.when(F.col("is_object"), rec["total"]).alias("total"),
-        F.col("is_object").alias("valid"),
-    )
+    return flags.select(F.col("key").alias("source_key"), "line_no", F.col("_t").alias("text"), F.col("is_object").alias("valid"))
+
+
+def json_lines_scan(spark: SparkSession, tables_dir: str, aside: str | None = None) -> DataFrame:
+    """Records of JSON Lines files, one per non-blank line.  The malformed
+    lines are also written to ``aside``, if given, with file, number and text."""
+    found = json_lines(spark, tables_dir)
+    if aside is not None:
+        found.filter(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(aside)
+    rec = F.when(F.col("valid"), F.from_json("text", SHIPMENT_FIELDS))
+    return found.select("source_key", "line_no", *[rec[c].alias(c) for c in ("shipment_id", "status", "total")], "valid")
 
 
 def json_records(files: DataFrame, lines: DataFrame) -> DataFrame:
     """``object_id, key, record`` (JSON text) for files holding one value."""
-    f = json_file_facts(files, lines).filter(F.col("one_value"))
-    return f.select("object_id", "key", F.explode(D.json_elements("text")).alias("record"))
+    parts = D.json_parts(lines)
+    whole = D.json_values(parts).filter(F.col("one_value") & (F.col("shape") != "scalar")).select("object_id")
+    return parts.join(whole, "object_id").join(files.select("object_id", "key"), "object_id").select(
+        "object_id", "key", F.explode("records").alias("record"))
 
 
 def json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,11 +11,11 @@ from sluice.operators import manifest as M
 from sluice.sources import landing as L
 
 
-def bronze_files(bronze: DataFrame) -> DataFrame:
-    """Entity-layout output files: ``bronze/<6 folders>/<file>.parquet``."""
+def bronze_files(bronze: DataFrame, suffix: str = ".parquet") -> DataFrame:
+    """Entity-layout output files: ``bronze/<6 folders>/<file><suffix>``."""
     p = K.parts("key")
     return (
-        bronze.filter((F.size(p) == 8) & F.col("key").startswith("bronze/") & F.col("key").endswith(".parquet"))
+        bronze.filter((F.size(p) == 8) & F.col("key").startswith("bronze/") & F.col("key").endswith(suffix))
         .withColumn("entity", F.get(p, 1))
         .withColumn("load_type", F.get(p, 2))
         .withColumn("load_date", K.key_date(F.get(p, 4), F.get(p, 5), F.get(p, 6)))
