@@ -3,9 +3,9 @@
 Equal texts form a group that is never split.  Groups enter the shards in
 order of size, each into the shard with the least room that still fits it.
 
-Packing looks at a bounded number of items, whatever the corpus size: groups
-above a small share of a shard are items of their own, and all others are
-combined by hash into parcels.  The documents themselves stay distributed.
+Packing needs only the number of groups of each size.  Groups of one size are
+interchangeable, so they are numbered where they lie and take the places that
+packing found for their size.  Groups and documents stay distributed.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.store import Workspace
 
-PARCELS_PER_SHARD = 256
+COMMON = 10_000
 ROWS_PER_CELL = 4096
 
 
@@ -59,39 +59,62 @@ class RoomTree:
         return room, self.bins[room].pop()
 
 
-def pack(sizes: list[int], capacity: int) -> list[int]:
-    """The bin of each item, for bins of ``capacity``, numbered from 0.  An
-    item larger than a bin gets a bin of its own."""
-    tree, n_bins, out = RoomTree(capacity), 0, [0] * len(sizes)
-    for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
-        found = tree.take_tightest(sizes[i])
-        if found is None:
-            found, n_bins = (capacity, n_bins), n_bins + 1
-        room, out[i] = found
-        if room > sizes[i]:
-            tree.add(room - sizes[i], out[i])
+def pack(sizes: list[tuple[int, int]], capacity: int, most: int | None = None) -> list[list[tuple[int, int]]] | None:
+    """Best fit for (size, number of items) pairs, largest size first: the bins
+    that each pair's items enter, in turn, as (bin, number of items).  None if
+    that takes over ``most`` bins of ``capacity``.  An item larger than a bin gets
+    a bin of its own.
+
+    The bin with the least room stays so while it takes items of one size, so
+    it takes as many as fit at once."""
+    tree, n_bins, out = RoomTree(capacity), 0, []
+    for size, left in sizes:
+        runs = []
+        while left:
+            found = tree.take_tightest(size)
+            if found is None:
+                found, n_bins = (capacity, n_bins), n_bins + 1
+                if most is not None and n_bins > most:
+                    return None
+            room, number = found
+            n = min(left, max(1, room // size))
+            runs.append((number, n))
+            left -= n
+            if room > n * size:
+                tree.add(room - n * size, number)
+        out.append(runs)
     return out
 
 
-def pack_into(sizes: list[int], n_bins: int) -> list[int]:
-    """Pack into at most ``n_bins`` bins of near-equal content.  An item above
+def pack_into(sizes: list[tuple[int, int]], n_bins: int) -> list[list[tuple[int, int]]]:
+    """The same for at most ``n_bins`` bins of near-equal content.  An item above
     an even share of what is left gets a bin of its own; the others go into the
     remaining bins, of the least capacity found to do."""
-    order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
-    left, alone, out = sum(sizes), 0, [0] * len(sizes)
-    while alone < min(len(sizes), n_bins - 1) and sizes[order[alone]] * (n_bins - alone) > left:
-        out[order[alone]] = alone
-        left -= sizes[order[alone]]
-        alone += 1
-    rest = order[alone:]
-    if not rest:
-        return out
-    least, slack = math.ceil(left / (n_bins - alone)), 0
-    while max(bins := pack([sizes[i] for i in rest], least + slack)) >= n_bins - alone:
+    left, alone = sum(size * n for size, n in sizes), 0
+    own: list[list[tuple[int, int]]] = [[] for _ in sizes]
+    rest = [n for _, n in sizes]
+    for i, (size, n) in enumerate(sizes):
+        while rest[i] and alone < n_bins - 1 and size * (n_bins - alone) > left:
+            own[i].append((alone, 1))
+            left, alone, rest[i] = left - size, alone + 1, rest[i] - 1
+        if rest[i]:
+            break
+    least, slack = max(1, math.ceil(left / (n_bins - alone))), 0
+    others = [(size, n) for (size, _), n in zip(sizes, rest)]
+    while (bins := pack(others, least + slack, n_bins - alone)) is None:
         slack = max(1, least // 8192, 2 * slack)
-    for i, number in zip(rest, bins):
-        out[i] = alone + number
-    return out
+    return [runs + [(alone + number, n) for number, n in more] for runs, more in zip(own, bins)]
+
+
+def _counted(rows: DataFrame, by: str, order: list[str], n_rows: int) -> DataFrame:
+    """``rows`` with their ``place`` (from 0, without gaps) among those of equal
+    ``by``.  Places count through cells of rows, so no task numbers a whole group."""
+    cells = max(1, math.ceil(n_rows / ROWS_PER_CELL))
+    rows = rows.withColumn("cell", F.pmod(F.xxhash64(order[0]), F.lit(cells)))
+    starts = rows.groupBy(by, "cell").agg(F.count("*").alias("n"))
+    starts = starts.select(by, "cell", (F.sum("n").over(Window.partitionBy(by).orderBy("cell")) - F.col("n")).alias("start"))
+    inside = F.row_number().over(Window.partitionBy(by, "cell").orderBy(*order))
+    return rows.withColumn("inside", inside).join(starts, [by, "cell"]).withColumn("place", F.col("start") + F.col("inside") - 1).drop("cell", "inside", "start")
 
 
 def assign_shards(documents: DataFrame, n_shards: int = 16) -> DataFrame:
@@ -103,7 +126,7 @@ def assign_shards(documents: DataFrame, n_shards: int = 16) -> DataFrame:
     one by one; equal texts always share a shard.  A group larger than an even
     share fills a shard of its own.
     """
-    space = Workspace(documents, "shards")
+    spark, space = documents.sparkSession, Workspace(documents, "shards")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = space.keep(
         documents.select(
@@ -114,52 +137,31 @@ def assign_shards(documents: DataFrame, n_shards: int = 16) -> DataFrame:
         ),
         "rows",
     )
-    n_rows, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    n_parcels = n_shards * PARCELS_PER_SHARD
-    groups = rows.groupBy("content", "text_crc32", "size").agg((F.count("*") * F.col("size")).alias("bytes"))
-    # At most n_parcels groups can exceed this share of all bytes.
-    large = F.col("bytes") > F.lit(total // n_parcels)
-    items = (
-        groups.select(
-            F.when(large, F.col("content")).alias("content"),
-            F.when(~large, F.pmod("content", F.lit(n_parcels))).alias("parcel"),
-            "bytes",
-        )
-        .groupBy("content", "parcel")
-        .agg(F.sum("bytes").alias("bytes"))
-        .orderBy(F.desc("bytes"), "content", "parcel")
-        .collect()  # at most 2 * n_parcels rows
-    )
-    shards = pack_into([r.bytes for r in items], n_shards)
-    placed = rows.sparkSession.createDataFrame(
-        [(r.content, r.parcel, s) for r, s in zip(items, shards)], "item long, parcel_no long, item_shard int"
-    )
-    own = placed.where("item is not null").select(F.col("item").alias("content"), F.col("item_shard").alias("own_shard"))
-    shared = placed.where("item is null").select("parcel_no", F.col("item_shard").alias("parcel_shard"))
-    cells = max(1, math.ceil(n_rows / n_shards / ROWS_PER_CELL))
+    same = ["content", "text_crc32", "size"]
+    groups = space.keep(rows.groupBy(*same).agg(F.count("*").alias("copies")).withColumn("bytes", F.col("copies") * F.col("size")), "groups")
+    n_rows, n_groups = groups.agg(F.coalesce(F.sum("copies"), F.lit(0)), F.count("*")).first()
+    # As different sizes add up to no more than all bytes, there are at most
+    # the square root of twice the bytes: 250,000 for 30 GB.
+    sizes = [(r.bytes, r.n) for r in groups.groupBy("bytes").agg(F.count("*").alias("n")).orderBy(F.desc("bytes")).collect()]
+    runs = []
+    for (size, _), bins in zip(sizes, pack_into(sizes, n_shards)):
+        first = 0
+        for number, n in bins:
+            runs.append((size, first, first + n, number))
+            first += n
+    runs = spark.createDataFrame(runs, "bytes long, first long, after long, shard int")
+    placed = space.keep(
+        _counted(groups, "bytes", same, n_groups).join(runs, "bytes").where("place >= first and place < after").select(*same, "copies", "shard"), "placed")
+    # At most COMMON groups have this share of all rows; they meet their rows where those lie.
+    common = F.col("copies") > n_rows // COMMON
     dealt = (
-        rows.join(F.broadcast(own), "content", "left")
-        .withColumn("parcel_no", F.pmod("content", F.lit(n_parcels)))
-        .join(F.broadcast(shared), "parcel_no", "left")
-        .select(
-            "doc_id", "size", "text_crc32",
-            F.coalesce("own_shard", "parcel_shard").alias("shard"),
-            F.pmod(F.xxhash64("doc_id"), F.lit(cells)).alias("cell"),
-        )
-    )
-    # Slots count through the cells of a shard, so no task numbers a whole shard.
-    starts = dealt.groupBy("shard", "cell").agg(F.count("*").alias("n")).select(
-        "shard", "cell",
-        (F.sum("n").over(Window.partitionBy("shard").orderBy("cell")) - F.col("n")).alias("start"),
-    )
-    place = F.row_number().over(Window.partitionBy("shard", "cell").orderBy("doc_id", "text_crc32", "size"))
-    return dealt.withColumn("place", place).join(starts, ["shard", "cell"]).select(
-        "doc_id", "size", "text_crc32",
-        F.lit("bytes").alias("law"),
-        "shard",
-        (F.col("start") + F.col("place") - 1).alias("slot"),
-        F.lit(None).cast("int").alias("grown_shard"),
+        rows.join(F.broadcast(placed.where(common).select(*same, F.col("shard").alias("common_shard"))), same, "left")
     )
+    columns = ["doc_id", "size", "text_crc32"]
+    dealt = dealt.where("common_shard is not null").select(*columns, F.col("common_shard").alias("shard")).union(
+        dealt.where("common_shard is null").join(placed.where(~common), same).select(*columns, "shard"))
+    return _counted(dealt, "shard", columns, n_rows // n_shards).select(
+        *columns, F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
 
 def document_shards(spark, tables_dir: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import collections
 import random
 import zlib
 
@@ -7,13 +8,33 @@ from sluice.llm.shards import assign_shards, pack, pack_into
 from sluice.llm.urls import host_of, judge_urls, path_of
 
 
+def by_size(sizes):
+    return sorted(collections.Counter(sizes).items(), reverse=True)
+
+
+def filled_bins(sizes, packed):
+    """Sizes of the items in each bin."""
+    bins = collections.defaultdict(list)
+    for (size, n), runs in zip(sizes, packed):
+        assert sum(k for _, k in runs) == n
+        for number, k in runs:
+            bins[number] += [size] * k
+    return [bins[i] for i in range(max(bins) + 1)]
+
+
 def test_packing_takes_the_tightest_bin():
-    assert pack([7, 5, 3, 3, 2], 10) == [0, 1, 0, 1, 1]
+    """The same bins as placing one item after the other."""
     rng = random.Random(2)
-    sizes = [rng.randrange(1, 60) for _ in range(500)]
-    bins = pack(sizes, 100)
-    filled = [sum(s for s, b in zip(sizes, bins) if b == k) for k in range(max(bins) + 1)]
-    assert max(filled) <= 100 and len(filled) <= sum(sizes) / 100 * 11 / 9 + 1
+    for case in ([7, 5, 3, 3, 2], [rng.randrange(1, 60) for _ in range(500)], [rng.randrange(1, 9) for _ in range(3000)], [120, 30, 30]):
+        bins = []
+        for size in sorted(case, reverse=True):
+            fits = [b for b in bins if sum(b) + size <= 100]
+            if not fits:
+                bins.append([])
+            (max(fits, key=sum) if fits else bins[-1]).append(size)
+        sizes = by_size(case)
+        assert sorted(map(sum, filled_bins(sizes, pack(sizes, 100)))) == sorted(map(sum, bins))
+        assert pack(sizes, 100, len(bins) - 1) is None and pack(sizes, 100, len(bins)) is not None
 
 
 def test_shards_are_even_and_keep_equal_texts_together(table):
@@ -37,14 +58,11 @@ def test_large_groups_leave_no_shard_empty():
     rng = random.Random(3)
     small = [rng.randrange(1, 200) for _ in range(4000)]
     for large in ([sum(small) // 2], [sum(small) // 9], [sum(small), sum(small) // 12, sum(small) // 20]):
-        sizes = small + large
-        bins = pack_into(sizes, 16)
-        filled = [0] * 16
-        for size, k in zip(sizes, bins):
-            filled[k] += size
-        own = {bins[len(small) + i] for i, size in enumerate(large) if size > sum(small) / 15}
-        rest = [n for k, n in enumerate(filled) if k not in own]
-        assert own and all(filled[k] in large for k in own)
+        sizes = by_size(small + large)
+        bins = filled_bins(sizes, pack_into(sizes, 16))
+        own = [b for b in bins if any(size in large and size > sum(small) / 15 for size in b)]
+        rest = [sum(b) for b in bins if b not in own]
+        assert len(bins) == 16 and own and all(len(b) == 1 for b in own)
         assert max(rest) - min(rest) < 0.05 * max(rest)
 
 
