@@ -3,9 +3,10 @@ documents of one host share.
 
 Lines are normalised and hashed.  A line above the limit for its host is
 removed, and a document that loses most of its text this way is rejected.
-Near copies of one document must not make their own lines look like
-boilerplate, so each group of copies counts once.  Copies are recognised by
-min-hashes of their five-word windows, of which COPY_PERCENT must agree.
+Exact copies of a document count once.  Near copies count one by one, so they can
+raise their own lines above the limit; for that case one of each group of near
+copies keeps all its lines.  They are recognised by min-hashes of their five-word
+windows, of which COPY_PERCENT must agree.
 """
 
 from __future__ import annotations
@@ -123,21 +124,19 @@ def copy_groups(sketches: DataFrame, space: Workspace) -> DataFrame:
     return components(links.select("a", "b"), space, "copies")
 
 
-def frequent_lines(measured: DataFrame, max_documents: int, space: Workspace) -> DataFrame:
-    """(host, line) of lines in more than ``max_documents`` documents of the
-    host, where near copies of a document count as one."""
-    lines = measured.select("host", "node", F.explode("lines.line").alias("line"))
+def removed_lines(measured: DataFrame, max_documents: int, space: Workspace) -> DataFrame:
+    """(row, removed) with hash and length of the row's lines that more than
+    ``max_documents`` documents of its host have.  One document of each group of
+    near copies is left out, and so keeps them."""
+    lines = measured.select("host", "node", "row", F.explode("lines").alias("l")).select("host", "node", "row", "l.line", "l.chars")
+    too_many = lambda df: df.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select("host", "line")
     # Lines in too few rows are in too few documents as well.
-    common = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select("host", "line")
-    held = space.keep(lines.join(common, ["host", "line"]).distinct(), "common")
-    sketches = measured.where("sketch is not null").join(held.select("node").distinct(), "node", "left_semi")
+    documents = lines.select("host", "line", "node").join(too_many(lines), ["host", "line"]).distinct()
+    found = space.keep(lines.join(too_many(documents), ["host", "line"]), "found")
+    sketches = measured.where("sketch is not null").join(found.select("node").distinct(), "node", "left_semi")
     sketches = space.keep(sketches.groupBy("node").agg(F.first("host").alias("host"), F.first("sketch").alias("sketch")), "sketches")
-    return (
-        held.join(copy_groups(sketches, space), "node", "left")
-        .select("host", "line", F.coalesce("component", "node").alias("document")).distinct()
-        .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents)
-        .select("host", "line")
-    )
+    first = copy_groups(sketches, space).where("node = component").select("node")
+    return found.join(first, "node", "left_anti").groupBy("row").agg(F.collect_set(F.struct("line", "chars")).alias("removed"))
 
 
 def judge_documents(documents: DataFrame, max_documents: int = 20, min_left_percent: int = 20) -> DataFrame:
@@ -146,7 +145,8 @@ def judge_documents(documents: DataFrame, max_documents: int = 20, min_left_perc
     removed_lines, the hashes of its lines above the host's limit.
 
     ``kept`` is false where the rules on the text itself fail, or where less
-    than ``min_left_percent`` of the lines' characters remain.  A null text is
+    than ``min_left_percent`` of the lines' characters remain.  Of a group of near
+    copies one document keeps all its lines and is not rejected for them.  A null text is
     an empty one and fails; a null source is a host of its own.  Rows without a
     doc_id, and different rows that repeat one, are judged one by one.
     """
@@ -157,11 +157,7 @@ def _judge(documents: DataFrame, max_documents: int = 20, min_left_percent: int
     """The same by ``row`` instead of doc_id."""
     space = Workspace(documents, "quality")
     measured = space.keep(measure(documents), "measured")
-    removed = (
-        measured.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.line", "l.chars")
-        .join(frequent_lines(measured, max_documents, space), ["host", "line"])
-        .groupBy("row").agg(F.collect_set(F.struct("line", "chars")).alias("removed"))
-    )
+    removed = removed_lines(measured, max_documents, space)
     total = lambda numbers: F.aggregate(numbers, F.lit(0).cast("long"), lambda a, b: a + b)
     chars = total(F.col("lines.chars"))
     depleted = 100 * (chars - F.coalesce(total(F.col("removed.chars")), F.lit(0))) < min_left_percent * chars

@@ -48,9 +48,9 @@ def test_lines_of_many_documents_go_but_copies_keep_theirs(table):
     assert all(banner not in t for t in kept.values()) and kept[45] == copied
 
 
-def test_copies_count_once_for_the_limit_on_lines(table):
-    """Neither many copies of one page nor pages that are mostly alike hide a
-    shared line; near copies still keep theirs."""
+def test_one_document_of_each_group_of_copies_keeps_its_lines(table):
+    """Of pages that are mostly alike, and of near copies beyond the limit, one
+    stays whole.  Exact copies count once and do not hide a shared line."""
     letters = lambda n: "".join(chr(97 + int(d)) for d in str(n))  # lines that differ in digits only are equal
     text = lambda name, n: " ".join(f"{name}x{letters(i)}" for i in range(n))
     footer, banner = text("footer", 8), "\n".join(text(f"banner{letters(i)}", 10) for i in range(10))
@@ -58,11 +58,14 @@ def test_copies_count_once_for_the_limit_on_lines(table):
     alike = [banner + "\n" + text(f"o{letters(k)}", 20) for k in range(60)]
     copied = [text(f"c{letters(i)}", 12) for i in range(30)]
     near = ["\n".join(copied[:k % 30] + [copied[k % 30] + f" edit{letters(k)}"] + copied[k % 30 + 1 :]) for k in range(90)]
-    texts = pages + [pages[0]] * 200 + alike + near
-    kept = {r.doc_id: r.text for r in keep_good_documents(table(texts)).collect()}
-    assert sorted(kept) == [*range(230), *range(290, 380)]
-    assert all(footer not in kept[i] for i in range(230))
-    assert all(kept[i] == texts[i] for i in range(290, 380))
+    template = [banner + "\n" + text(f"t{letters(k)}", 4) for k in range(60)]
+    texts = pages + [pages[0]] * 200 + alike + near + template
+    kept = {r.doc_id: r.text for r in keep_good_documents(table(texts)).orderBy("doc_id").collect()}
+    assert [i for i in kept if i < 230] == list(range(230)) and all(footer not in kept[i] for i in range(230))
+    assert not [i for i in kept if i in range(230, 290)]  # too different to be copies
+    for group in (range(290, 380), range(380, 440)):
+        (one,) = [i for i in kept if i in group]
+        assert kept[one] == texts[one]
 
 
 def test_repeated_passages_keep_their_first_place(table):
@@ -81,6 +84,9 @@ def test_benchmark_items_are_found_in_long_documents(spark, table):
     docs = table([noise + " " + item.upper() + "! " + noise, noise + half, item.replace("q29", "other"), None, ""])
     benchmark = spark.createDataFrame([(7, item), (8, "too short"), (9, None), (7, item)], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_items(docs, benchmark).collect()} == {(0, 7), (2, 7)}
+    # An item of fewer than five words is found where they follow each other.
+    short = spark.createDataFrame([(10, "n7 N8, n9"), (11, "n7 n9"), (12, "?"), (13, "other")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_items(docs, short).collect()} == {(0, 10), (1, 10), (2, 13)}
     assert sorted(r.doc_id for r in drop_contaminated(docs, benchmark).collect()) == [1, 3, 4]
     assert find_items(docs, benchmark.where("item_id = 8")).count() == 0
 
