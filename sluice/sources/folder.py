@@ -38,7 +38,7 @@ def _list_files(root: str):
         for batch in batches:
             for name in batch.column(0).to_pylist():
                 top = system.get_file_info(f"{base}/{name}")
-                found = [top] if top.is_file else system.get_file_info(pafs.FileSelector(top.path, recursive=True))
+                found = [top] if top.is_file else system.get_file_info(pafs.FileSelector(top.path, allow_not_found=True, recursive=True))
                 found = [f for f in found if f.is_file]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([f.path[len(base) + 1:] for f in found], pa.string()),
@@ -82,20 +82,29 @@ def _read_lines(root: str):
     return read
 
 
+def list_files(spark: SparkSession, folder: str, tops: list[str] | None = None) -> DataFrame:
+    """``key, size, modified_at`` of all files at any depth below ``folder``, or
+    below those of its entries that are named.  Keys are paths below the folder."""
+    names = spark.createDataFrame([(n,) for n in (fs.list_names(spark, folder) if tops is None else tops)], "name string")
+    return names.repartition("name").mapInArrow(_list_files(folder), "key string, size long, modified_at timestamp")
+
+
+def read_lines(folder: str, objects: DataFrame) -> DataFrame:
+    """``object_id, line_no, text`` of the files ``<folder>/<key>`` of ``objects``
+    (object_id, key, size).  Bytes that are not UTF-8 become U+FFFD."""
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(RANGE_BYTES).cast("long")))
+    ranges = objects.filter(F.col("size") > 0).select("object_id", "key", starts.alias("start"))
+    return ranges.repartition("object_id", "start").mapInArrow(_read_lines(folder), "object_id long, line_no long, text string")
+
+
 def import_folder(spark: SparkSession, folder: str, tables_dir: str, formats=K.FORMATS) -> DataFrame:
     """Write ``landing_objects`` and ``landing_lines`` for the files of
-    ``formats`` at any depth below ``folder``; return the objects.  Keys are
-    paths below the folder.  Bytes that are not UTF-8 become U+FFFD."""
-    names = spark.createDataFrame([(n,) for n in fs.list_names(spark, folder)], "name string")
-    listed = names.repartition("name").mapInArrow(_list_files(folder), "key string, size long, modified_at timestamp")
-    objects = M.select_formats(listed, formats).select(
+    ``formats`` at any depth below ``folder``; return the objects."""
+    objects = M.select_formats(list_files(spark, folder), formats).select(
         F.monotonically_increasing_id().alias("object_id"), F.lit(folder).alias("bucket"), "key", "size", "modified_at",
         F.lit(None).cast("string").alias("etag"), F.lit(None).cast("string").alias("storage_class"), F.lit(True).alias("is_latest"),
     )
     objects.write.parquet(f"{tables_dir}/{L.OBJECTS}.parquet")
     objects = L.read_table(spark, tables_dir, L.OBJECTS)
-    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(RANGE_BYTES).cast("long")))
-    ranges = objects.filter(F.col("size") > 0).select("object_id", "key", starts.alias("start"))
-    lines = ranges.repartition("object_id", "start").mapInArrow(_read_lines(folder), "object_id long, line_no long, text string")
-    lines.write.parquet(f"{tables_dir}/{L.LINES}.parquet")
+    read_lines(folder, objects).write.parquet(f"{tables_dir}/{L.LINES}.parquet")
     return objects

@@ -40,21 +40,6 @@ def list_names(spark: SparkSession, path: str, dirs_only: bool = False) -> list[
     return sorted(out)
 
 
-def list_keys(spark: SparkSession, root: str, folder: str = "") -> list[str]:
-    """Paths of all files below ``<root>/<folder>``, at any depth, as written
-    from ``root`` on."""
-    fs, base = _fs(spark, root)
-    _, p = _fs(spark, f"{root}/{folder}")
-    if not fs.exists(p):
-        return []
-    cut = len(fs.makeQualified(base).toString()) + 1
-    it = fs.listFiles(p, True)
-    out = []
-    while it.hasNext():
-        out.append(it.next().getPath().toString()[cut:])
-    return sorted(out)
-
-
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)

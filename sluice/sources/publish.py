@@ -70,6 +70,28 @@ def move_files(moves: DataFrame, root: str) -> int:
     return done.agg(F.coalesce(F.sum("moved"), F.lit(0))).first()[0]
 
 
+def move_unchanged(files: DataFrame, source: str, target: str) -> int:
+    """Move the files ``<source>/<key>`` of ``files`` (key, size, modified_at) to
+    ``<target>/<key>``, by tasks; returns how many were moved.  A file that was
+    replaced or moved since it was listed is passed over."""
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (system, base), to = open_folder(source), open_folder(target)[1]
+        for batch in batches:
+            n = 0
+            for key, size, modified in zip(*(c.to_pylist() for c in batch.columns)):
+                info = system.get_file_info(f"{base}/{key}")
+                listed = pa.scalar(info.mtime, pa.timestamp("us", "UTC")).as_py() if info.is_file else None
+                if (info.size, listed) == (size, modified):
+                    _replace(system, info.path, f"{to}/{key}")
+                    n += 1
+            yield pa.RecordBatch.from_pydict({"moved": pa.array([n], pa.int64())})
+
+    tasks = max(1, math.ceil(files.count() / MOVES_PER_TASK))
+    moved = files.select("key", "size", "modified_at").repartition(tasks).mapInArrow(move, "moved long")
+    return moved.agg(F.coalesce(F.sum("moved"), F.lit(0))).first()[0]
+
+
 def is_prepared(spark: SparkSession, journal: str) -> bool:
     return fs.exists(spark, f"{journal}/_SUCCESS")
 
