@@ -2,9 +2,11 @@
 
 Three patterns find credentials by their own look.  In addition, assignments
 are read as name-literal pairs in the syntaxes of common languages and
-configuration files; constants are propagated, so a literal that reaches a
-sensitive name through other names counts too; and each literal is scored by
-the most sensitive name it reaches and by how random it looks.
+configuration files: values over several lines or in lists, default values in
+calls and XML elements included.  Constants are propagated, wherever in the text they
+are defined, so a literal that reaches a sensitive name through other names counts
+too; and each literal is scored by the most sensitive name it reaches and by how
+random it looks.
 """
 
 from __future__ import annotations
@@ -41,6 +43,16 @@ _PLACEHOLDER = re.compile(r"(?i)\A(?:x+|\*+|\.+|<.*>|\$\{.*\}|\{\{.*\}\}|null|no
 # name = value, name: value, "name": value, name := value, name => value
 _NAME = r"[A-Za-z_$][\w$-]*(?:\.[A-Za-z_$][\w$-]*)*"
 _ASSIGNMENT = re.compile(rf"(?a)(?<![\w$.-])((?>{_NAME}))[\"'\]]{{0,2}}[ \t]*+(?::=|=>|=(?!=)|:(?![:/]))[ \t]*+")
+# set("name", "value")
+_ARGUMENT = re.compile(rf"(?a)\([ \t]*+[\"']({_NAME})[\"'][ \t]*+,\s*+(?=[\"'])")
+# <name>value</name>
+_ELEMENT = re.compile(rf"(?a)<({_NAME})(?:[ \t][^<>]*+)?>([^<>]*+)</")
+# What may stand before a value: a line break before quotes, a folded block, the start of a list.
+_LEAD = re.compile(
+    r"(?:[|>][+-]?[ \t]*+\r?\n[ \t]++|\\?\r?\n[ \t]*+(?=[\"'(\[]))?(?:(?P<open>[(\[])\s*+(?=[\"'])|(?P<dash>\r?\n[ \t]*+-[ \t]++))?")
+_NEXT_IN_BRACKETS = re.compile(r"\s*+,\s*+(?=[\"'])")
+_NEXT_DASH = re.compile(r"[ \t]*+\r?\n[ \t]*+-[ \t]++")
+_TRIPLE = re.compile(r"(?s)\"\"\"(.*?)\"\"\"|\'\'\'(.*?)\'\'\'")
 _PART = re.compile(rf"(?a)\"((?:[^\"\\\n]|\\.)*)\"|'((?:[^'\\\n]|\\.)*)'|\$?\{{?({_NAME})\}}?(?![\w(])|([A-Za-z0-9+/_=.~!@%^&-]{{6,}})")
 _JOINER = re.compile(r"[ \t]*(?:\+|\.\.|\.|\|\||&)[ \t]*(?=[\"'A-Za-z_$])")
 _CAMEL = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|[^A-Za-z0-9]+")
@@ -103,26 +115,87 @@ class Value:
                 todo += value.parts
 
 
-def named_spans(text: str) -> list[Span]:
-    """Literals that reach a sensitive name, directly or through constants."""
-    values: dict[str, Value] = {}  # by the name last assigned
-    scores: dict[tuple[int, int], float] = {}
-    for m in _ASSIGNMENT.finditer(text):
-        name, at, value = m[1], m.end(), Value()
-        while part := _PART.match(text, at):
-            quoted = 1 if part[1] is not None else 2 if part[2] is not None else 0
-            if quoted:
-                value.spans.append(part.span(quoted))
-            elif part[3] is not None and part[3] in values:
-                value.parts.append(values[part[3]])
-            elif part[3] is not None or part[4] is not None:
-                value.spans.append(part.span(3 if part[3] is not None else 4))
-            at = part.end()
+def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    inner = text[start:end]
+    return start + len(inner) - len(inner.lstrip()), max(start, end - len(inner) + len(inner.rstrip()))
+
+
+class Reader:
+    """Reads the name-literal pairs of a text."""
+
+    def __init__(self, text: str):
+        self.text = text
+        self.pairs: list[tuple[str, Value]] = []
+        self.latest: dict[str, Value] = {}  # by the name last assigned
+        self.open: list[tuple[Value, str, tuple[int, int]]] = []  # names that had no value yet
+
+    def read(self) -> list[tuple[str, Value]]:
+        text = self.text
+        for m in _ASSIGNMENT.finditer(text):
+            self._keep(m[1], self._value(m.end()))
+        if "(" in text:
+            for m in _ARGUMENT.finditer(text):
+                value = Value()
+                self._parts(value, m.end())
+                self._keep(m[1], value)
+        if "</" in text:
+            for m in _ELEMENT.finditer(text):
+                value = Value()
+                value.spans.append(_trimmed(text, *m.span(2)))
+                self._keep(m[1], value)
+        for value, name, span in self.open:  # constants may follow their use; other words are literals
+            if name in self.latest:
+                value.parts.append(self.latest[name])
+            else:
+                value.spans.append(span)
+        return self.pairs
+
+    def _keep(self, name: str, value: Value) -> None:
+        self.latest[name] = value
+        self.pairs.append((name, value))
+
+    def _value(self, at: int) -> Value:
+        """The value behind an assignment: one expression, or a list of them."""
+        value, lead = Value(), _LEAD.match(self.text, at)
+        following = _NEXT_IN_BRACKETS if lead["open"] else _NEXT_DASH if lead["dash"] else None
+        at = lead.end()
+        # An item that is itself an assignment belongs to its own name.
+        while not (lead["dash"] and _ASSIGNMENT.match(self.text, at)):
+            at = self._parts(value, at)
+            more = following and following.match(self.text, at)
+            if not more:
+                break
+            at = more.end()
+        return value
+
+    def _parts(self, value: Value, at: int) -> int:
+        """Add the joined parts of the expression at ``at``; return its end."""
+        text = self.text
+        while True:
+            if text.startswith(('"""', "'''"), at) and (triple := _TRIPLE.match(text, at)):
+                value.spans.append(_trimmed(text, *triple.span(triple.lastindex)))
+                at = triple.end()
+            elif part := _PART.match(text, at):
+                kind = part.lastindex
+                if kind != 3:
+                    value.spans.append(part.span(kind))
+                elif part[3] in self.latest:
+                    value.parts.append(self.latest[part[3]])
+                else:
+                    self.open.append((value, part[3], part.span(3)))
+                at = part.end()
+            else:
+                return at
             joiner = _JOINER.match(text, at)
             if not joiner:
-                break
+                return at
             at = joiner.end()
-        values[name] = value
+
+
+def named_spans(text: str) -> list[Span]:
+    """Literals that reach a sensitive name, directly or through constants."""
+    scores: dict[tuple[int, int], float] = {}
+    for name, value in Reader(text).read():
         value.reach(name_score(name), scores)
     return [Span(a, b, NAMED) for (a, b), s in scores.items() if (r := randomness(text[a:b])) and s + r >= MIN_SCORE + 0.5]
 
@@ -131,7 +204,7 @@ def find_spans(text: str) -> list[Span]:
     """All spans by start, then kind.  A named literal is reported only where
     no pattern has found it already."""
     base = base_spans(text)
-    named = named_spans(text) if "=" in text or ":" in text else []
+    named = named_spans(text) if any(c in text for c in "=:(<") else []
     if base and named:
         starts, ends = [], []  # of the parts that patterns cover
         for s in sorted(base):
