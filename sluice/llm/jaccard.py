@@ -4,8 +4,8 @@ Documents with the same shingle set are one class, and only classes are
 compared.  The join has three steps, and none of them can lose a link:
 
 1. Sets of a size band are cut by hash into k parts.  Linked sets of the band
-   differ in fewer than k shingles, so they agree on a whole part; classes that
-   share a part's content fall into one candidate group.
+   differ in fewer than k shingles, so they agree on some whole parts; classes that
+   share the content of a rare part fall into one candidate group.
 2. Candidate groups are laid out as tiles of bounded size: small groups share
    a tile, large ones are split into size bands and blocks.
 3. In a tile, bitmap signatures bound the overlap of two sets from above by bit
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.components import components
@@ -32,6 +32,7 @@ from sluice.llm.words import mix, row_chunks, shingle_hashes, text_bytes, word_h
 BAND = 1.5  # ratio of a size band's ends
 TILE_CLASSES = 2048
 TILE_SHINGLES = 4_000_000
+SPARE = 8  # of so many shingles that may differ, one more part has to agree
 _TEXT = 1 << 23
 
 
@@ -50,16 +51,20 @@ def class_of(hashes: np.ndarray) -> int:
 
 
 def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two linked, different sets share at least one.
+    """Keys of which two linked, different sets share at least
+    :func:`keys_shared` at one level.
 
     Level i serves pairs whose smaller set is in band i, so a set joins the
     level of its own band and, near the band's start, the one below.  Sets that
-    link there differ in at most ``d`` shingles, hence agree on k - d of k
-    parts.  Empty parts say nothing.  They are left out unless the set's links,
-    which differ from it in at most ``own`` shingles, might change all others.
+    link there differ in at most ``d`` shingles, and this one differs from any
+    that it links with in at most ``own``; so they agree on all but so many of
+    k parts.  Parts of few shingles are easily shared by chance: the smallest
+    are left out as far as this keeps enough of the agreeing ones.
     """
     n, out = len(hashes), []
     own = (100 - percent) * n // percent
+    if not own:
+        return np.zeros(0, np.int64)  # sets this small link only if they are equal
     band = int(math.log(n) / math.log(BAND) + 1e-9)
     for level in (band, band - 1):
         end = math.ceil(BAND ** (level + 1)) + 1  # sizes of the band lie below
@@ -67,18 +72,28 @@ def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
             continue
         d = (100 - percent) * end // percent
         if not d:
-            continue  # sets this small link only if they are equal
-        k = d + 2 + d // 16
+            continue
+        spare = 1 + d // SPARE
+        k = d + spare + d // 2
         part = ((hashes >> np.uint64(32)) * np.uint64(k)) >> np.uint64(32)
         first = np.flatnonzero(np.diff(part, prepend=np.uint64(k)))
         number, content = part[first], np.add.reduceat(mix(hashes), first)
-        if len(first) <= min(d, own):
-            number = np.concatenate((number, np.setdiff1d(np.arange(k, dtype=np.uint64), number)))
-            content = np.concatenate((content, np.zeros(k - len(first), np.uint64)))
-        out.append(mix(content ^ mix(number + np.uint64(level << 40))))
+        size = np.diff(np.append(first, n))
+        wanted = min(d, own) + spare
+        if len(first) < wanted:
+            empty = np.setdiff1d(np.arange(k, dtype=np.uint64), number)
+            number, content = np.concatenate((number, empty)), np.concatenate((content, np.zeros(len(empty), np.uint64)))
+            size = np.concatenate((size, np.zeros(len(empty), np.int64)))
+        keys = mix(content ^ mix(number + np.uint64(level << 40)))
+        out.append(keys[np.lexsort((keys, size))[-wanted:]])
     return np.concatenate(out).view(np.int64) if out else np.zeros(0, np.int64)
 
 
+def keys_shared(size: Column, percent: int) -> Column:
+    """How many keys of a set of this size any set that it links with has too."""
+    return 1 + F.floor(F.floor(size * (100 - percent) / 100) / SPARE)
+
+
 def _describe(n: int, percent: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,6 +194,25 @@ def _link_tile(n: int, percent: int):
     return link
 
 
+def rare_keys(described: DataFrame, percent: int) -> DataFrame:
+    """The (key, node) rows that are needed to bring linked sets together.
+
+    Linked sets share several keys, so one that shares fewer with all others
+    has no link, and each set can do without as many of its most frequent keys
+    less one: the rarest shared key stays on both sides.  Text that many
+    documents have in common thus does not make them candidates."""
+    of_key = Window.partitionBy("key")
+    shared = (
+        described.select(F.explode("keys").alias("key"), "node")
+        .select("key", "node", F.count("*").over(of_key).alias("n"), (F.min("node").over(of_key) < F.max("node").over(of_key)).alias("shared"))
+        .where("shared")
+    )
+    sizes = described.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("size"))
+    ranked = shared.groupBy("node").agg(F.sort_array(F.collect_set(F.struct("n", "key"))).alias("ranked")).join(sizes, "node")
+    left = F.size("ranked") - keys_shared(F.col("size"), percent).cast("int") + 1
+    return ranked.where(left > 0).select(F.explode(F.slice("ranked", F.lit(1), left)).alias("k"), "node").select("k.key", "node")
+
+
 def _tiles(members: DataFrame, percent: int) -> DataFrame:
     """Add (tile, side) to each member (node, candidates, size), once for every
     tile it belongs to."""
@@ -224,8 +258,7 @@ def link_documents(documents: DataFrame, shingle: int = 4, percent: int = 85) ->
     space = Workspace(documents, "jaccard")
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     described = space.keep(rows.mapInArrow(_describe(shingle, percent), "doc_id long, n_shingles long, node long, keys array<long>"), "sets")
-    keyed = described.select(F.explode("keys").alias("key"), "node")
-    stars = keyed.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_stars, "a long, b long")
+    stars = rare_keys(described, percent).repartition("key").sortWithinPartitions("key", "node").mapInArrow(_stars, "a long, b long")
     candidates = components(stars, space, "candidates")
 
     classes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
