@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from sluice.llm.jaccard import keep_one_of_each_group, link_documents, link_forest, part_keys
+from sluice.llm.jaccard import SPARE, keep_one_of_each_group, link_documents, link_forest, part_keys, rare_keys
 from sluice.llm import substrings
 from sluice.llm.substrings import common_prefix, front_code, merge_runs, remove_repeated_strings
 from sluice.llm.words import text_bytes, word_hashes
@@ -58,10 +58,24 @@ def test_linked_sets_share_a_key(percent):
             shared = len(np.intersect1d(base, other))
             if 100 * shared >= percent * (len(base) + len(other) - shared) and shared < max(len(base), len(other)):
                 found += 1
-                assert len(np.intersect1d(part_keys(base, percent), part_keys(other, percent)))
+                larger = max(len(base), len(other))
+                promised = 1 + (100 - percent) * larger // 100 // SPARE
+                assert len(np.intersect1d(part_keys(base, percent), part_keys(other, percent))) >= promised
     assert found > 300
 
 
+def test_common_text_does_not_make_candidates(spark):
+    """Sets that have a tenth of their shingles in common with all others, and two near copies."""
+    rng = np.random.default_rng(6)
+    new = lambda n: rng.integers(0, 2**64, n, dtype=np.uint64)
+    common = new(20)
+    sets = [np.unique(np.concatenate((common, new(180)))) for _ in range(300)]
+    sets.append(np.unique(np.concatenate((sets[0][5:], new(5)))))
+    rows = [(i, len(s), i, part_keys(s, 80).tolist()) for i, s in enumerate(sets)]
+    described = spark.createDataFrame(rows, "doc_id long, n_shingles long, node long, keys array<long>")
+    assert {r.node for r in rare_keys(described, 80).collect()} == {0, 300}
+
+
 def test_forest_connects_every_link():
     rng = np.random.default_rng(4)
     base = rng.integers(0, 2**64, 200, dtype=np.uint64)
