@@ -1,8 +1,10 @@
 """Publishing survives a stop at any point."""
 
+from pathlib import Path
+
 import pytest
 
-from sluice.plans import bronze, ingest
+from sluice.plans import bronze, convert, ingest
 from sluice.sources import publish
 from sluice.sources.folder import open_folder
 
@@ -73,3 +75,23 @@ def test_names_of_object_stores(monkeypatch):
     for root in ("s3a://bucket/x/", "s3n://bucket", "hdfs://host/x", "file:/tmp/x", "/tmp/s3a://x"):
         open_folder(root)
     assert asked == ["s3://bucket/x", "s3://bucket", "hdfs://host/x", "/tmp/x", "/tmp/s3a://x"]
+
+
+def test_a_file_of_many_pieces_becomes_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(convert, "PIECE_ROWS", 2)
+    folder, out = tmp_path / "in", tmp_path / "out"
+    path = folder / KEY.format("a")
+    path.parent.mkdir(parents=True)
+    path.write_text("h,,h\n" + "".join(f"{i},x\n" for i in range(7)))
+    call = lambda **kw: ingest.ingest_folder(spark, str(folder), str(out), str(tmp_path / "ledger"), "pieces", **kw)
+    call(publish=False)
+    run = ingest.Run(spark, "ingest_folder", str(out), None, "pieces")
+    staged = [p for p in Path(open_folder(run.work)[1]).glob("staging-*/*/*") if not p.name.startswith(".")]
+    assert sorted(p.name for p in staged) == [f"piece-{i:09d}.parquet" for i in range(4)]
+    # A task that stopped after it had joined the pieces and removed some of them.
+    publish._join_pieces(open_folder(str(out.parent))[0], str(staged[0].parent), [str(p) for p in staged])
+    staged[0].write_bytes(b"")
+    assert [r.n_rows for r in call().collect()] == [7]
+    (file,) = out.rglob("*.parquet")
+    rows = spark.read.parquet(str(file)).collect()
+    assert sorted(tuple(r) for r in rows) == [(str(i), "x", None) for i in range(7)] and rows[0].__fields__ == ["h", "_c1", "h2"]
