@@ -4,7 +4,7 @@ import datetime
 
 import pytest
 
-from sluice.plans import bronze, doc_reports, ingest, quality
+from sluice.plans import bronze, convert, doc_reports, ingest, quality
 
 DAY = "accounts/Full_load/{0}_files/2026/Mar/10/{1}.{0}"
 
@@ -143,3 +143,12 @@ def test_xml_rows_are_found_by_markup(spark, export, tmp_path):
     assert sorted((r.id, r.sku) for r in doc_reports.xml_scan(spark, tables).filter(f"source_key = '{key}'").collect()) == [(1, None), (2, "<row>")]
     (bad,) = doc_reports.xml_bad_files(spark, tables).collect()
     assert (bad.good_rows, bad.bad_rows) == (1, 1)
+
+
+def test_a_large_file_is_written_by_several_tasks(spark, export, tmp_path, monkeypatch):
+    monkeypatch.setattr(convert, "PIECE_ROWS", 2)
+    monkeypatch.setattr(bronze, "ROWS_PER_TASK", 2)
+    tables = export({"accounts/Full_load/csv_files/2026/Mar/10/x.csv": "\n".join(["h", *map(str, range(40))])})
+    root = str(tmp_path / "dataset")
+    assert [r.n_rows for r in bronze.write_bronze(spark, tables, root).collect()] == [40]
+    assert len(list((tmp_path / "dataset").rglob("*.parquet"))) > 5

@@ -4,7 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from sluice.plans import bronze, convert, ingest
+from sluice.plans import bronze, convert, ingest, profile
+from sluice.sources import folder as folder_source
 from sluice.sources import publish
 from sluice.sources.folder import open_folder
 
@@ -95,3 +96,12 @@ def test_a_file_of_many_pieces_becomes_one(spark, tmp_path, monkeypatch):
     (file,) = out.rglob("*.parquet")
     rows = spark.read.parquet(str(file)).collect()
     assert sorted(tuple(r) for r in rows) == [(str(i), "x", None) for i in range(7)] and rows[0].__fields__ == ["h", "_c1", "h2"]
+
+
+def test_many_small_files_are_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder_source, "FILES_PER_TASK", 2)
+    targets = spark.createDataFrame([(n, n) for n in "abcdef"], "key string, target string").coalesce(1)
+    files = targets.selectExpr("key", "1L as object_id", "5L as size")
+    for df in (bronze.parquet_digests(str(tmp_path), targets), bronze.parquet_facts(str(tmp_path), targets),
+               profile.field_values(str(tmp_path), targets), folder_source.read_lines(str(tmp_path), files)):
+        assert df.rdd.getNumPartitions() == 3
