@@ -74,3 +74,9 @@ def test_values_follow_the_column_list(spark):
     texts = ["INSERT INTO t (id, values) VALUES (1, 'values (2)');", "insert into t values (1)", "INSERT INTO `values` (a) VALUES (3);"]
     rows = S.statements(spark.createDataFrame([(1, n, t) for n, t in enumerate(texts)], FIELDS)).orderBy("line_no").collect()
     assert [(r.columns, r.values_text) for r in rows] == [(["id", "values"], "(1, 'values (2)');"), (None, "(1)"), (["a"], "(3);")]
+
+
+def test_parts_are_parsed_once(spark, tmp_path):
+    """However often they are used: what is returned is read from written parts."""
+    parts = D.json_parts(spark.createDataFrame([(1, 0, '[{"a": 1},'), (1, 1, '{"a": 2}]')], FIELDS), str(tmp_path))
+    assert parts.count() == 2 and all(f"{tmp_path}/parts/" in f for f in parts.inputFiles())
