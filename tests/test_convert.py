@@ -152,3 +152,24 @@ def test_a_large_file_is_written_by_several_tasks(spark, export, tmp_path, monke
     root = str(tmp_path / "dataset")
     assert [r.n_rows for r in bronze.write_bronze(spark, tables, root).collect()] == [40]
     assert len(list((tmp_path / "dataset").rglob("*.parquet"))) > 5
+
+
+def test_malformed_records_come_with_the_outcomes(spark, export, tmp_path):
+    """Judging files reads and parses their records once."""
+    good, bad, dump = (DAY.format(f, n) for f, n in (("csv", "good"), ("csv", "bad"), ("sql", "dump")))
+    texts = ["INSERT INTO t (a, b) VALUES (1), (now(), 2);", "INSERT INTO t VALUES (9);", "INSERT INTO t (a) VALUES (1), (2);"]
+    tables = export({good: "a,b\n1,2", bad: 'a,b\n1,2\n"x\ny",2,3\n4', dump: "\n".join(texts)})
+    verdicts, raws = quality.quarantine_plan(spark, tables, str(tmp_path / "work"))
+    names = {r.object_id: (r.key, r.n_bad) for r in verdicts.collect()}
+    assert sorted(names.values()) == sorted([(good, 0), (bad, 2), (dump, 2)])
+    assert sorted((names[r.object_id][0], r.raw_record) for r in raws.collect()) == sorted(
+        [(bad, '"x\ny",2,3'), (bad, "4"), (dump, texts[0]), (dump, texts[1])])
+    assert all(str(tmp_path / "work") in f for f in raws.inputFiles())
+
+
+def test_a_statement_has_the_first_problem_of_its_tuples(spark, export, tmp_path):
+    texts = ["INSERT INTO t (a, b) VALUES (1), (now(), 2);", "INSERT INTO t (a, b) VALUES (1, 2), (3);", "INSERT INTO t (a) VALUES 5;"]
+    run = ingest.Run(spark, "ingest_keys")
+    ingest.ingest_keys(spark, export({DAY.format("sql", "dump"): "\n".join(texts)}), run_id=run.run_id)
+    found = spark.read.parquet(f"{run.work}/bad_statements").orderBy("line_no").collect()
+    assert [r.cause for r in found] == ["non_literal", "count_mismatch", "not_tuples"]
