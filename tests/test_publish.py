@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from sluice.plans import bronze, convert, ingest, profile
@@ -105,3 +107,12 @@ def test_many_small_files_are_read_by_many_tasks(spark, tmp_path, monkeypatch):
     for df in (bronze.parquet_digests(str(tmp_path), targets), bronze.parquet_facts(str(tmp_path), targets),
                profile.field_values(str(tmp_path), targets), folder_source.read_lines(str(tmp_path), files)):
         assert df.rdd.getNumPartitions() == 3
+
+
+def test_digests_tell_nulls_from_text_and_ignore_the_order(spark, tmp_path):
+    rows = {"a": ["", "x", None], "b": [None, "x", ""], "c": ["x", None, ""], "d": ["None", "x", ""]}
+    for name, values in rows.items():
+        pq.write_table(pa.table({"v": pa.array(values), "n": pa.array([[1, None]] * 3)}), tmp_path / f"{name}.parquet")
+    files = spark.createDataFrame([(f"{n}.parquet",) for n in rows], "target string")
+    found = {r.target[0]: r.content for r in bronze.parquet_digests(str(tmp_path), files).collect()}
+    assert found["a"] == found["b"] == found["c"] != found["d"]
