@@ -5,7 +5,8 @@ compared.  The join has three steps, and none of them can lose a link:
 
 1. Sets of a size band are cut by hash into k parts.  Linked sets of the band
    differ in fewer than k shingles, so they agree on some whole parts; classes that
-   share the content of a rare part fall into one candidate group.
+   share the content of a rare part, and whose small bitmaps leave a link possible, fall
+   into one candidate group.  Short texts with one line in common thus stay apart.
 2. Candidate groups are laid out as tiles of bounded size: small groups share
    a tile, large ones are split into size bands and blocks.
 3. In a tile, bitmap signatures bound the overlap of two sets from above by bit
@@ -33,7 +34,9 @@ BAND = 1.5  # ratio of a size band's ends
 TILE_CLASSES = 2048
 TILE_SHINGLES = 4_000_000
 SPARE = 8  # of so many shingles that may differ, one more part has to agree
+KEY_ROWS = 4096  # sets with one key that are compared at once, about
 _TEXT = 1 << 23
+_BITS = 256
 
 
 def shingle_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -98,56 +101,77 @@ def _describe(n: int, percent: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            sizes, nodes, keys = [], [], []
+            sizes, nodes, keys, bits = [], [], [], []
             for i, s in enumerate(shingle_sets(batch.column(1), n)):
                 sizes.append(len(s))
+                bits.append(np.packbits(np.bincount((s & np.uint64(_BITS - 1)).astype(np.int64), minlength=_BITS) > 0).tobytes())
                 nodes.append(class_of(s) if len(s) else None)
                 keys.append(part_keys(s, percent) if len(s) else np.zeros(0, np.int64))
                 if i + 1 == len(batch) or sum(map(len, keys[-64:])) > 500_000 or len(keys) == 2000:
                     ends = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
                     yield pa.RecordBatch.from_arrays([
                         batch.column(0).slice(at, len(sizes)), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys))),
-                    ], ["doc_id", "n_shingles", "node", "keys"])
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys))), pa.array(bits, pa.binary()),
+                    ], ["doc_id", "n_shingles", "node", "keys", "bits"])
                     at += len(sizes)
-                    sizes, nodes, keys = [], [], []
+                    sizes, nodes, keys, bits = [], [], [], []
 
     return describe
 
 
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges from the first node of each key to its others; rows come sorted
-    by key and node."""
-    key, hub = None, None
-    for batch in batches:
-        keys, nodes = (batch.column(i).to_numpy() for i in (0, 1))
-        if not len(keys):
-            continue
-        first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        hubs = nodes[first]
-        if keys[0] == key:
-            hubs[0] = hub
-        key, hub = keys[-1], hubs[-1]
-        hubs = np.repeat(hubs, np.diff(np.append(first, len(keys))))
-        pairs = np.unique(np.stack((hubs, nodes))[:, hubs != nodes], axis=1)
-        if pairs.shape[1]:
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+def _may_link(size: np.ndarray, bits: np.ndarray, i: np.ndarray | int, j: np.ndarray | int, percent: int) -> np.ndarray:
+    """Whether the bitmaps of sets i and j leave room for a link."""
+    need = -(-percent * (size[i] + size[j]) // (100 + percent))
+    only_i = np.bitwise_count(bits[i] & ~bits[j]).sum(axis=1, dtype=np.int64)
+    only_j = np.bitwise_count(bits[j] & ~bits[i]).sum(axis=1, dtype=np.int64)
+    return (size[i] - only_i >= need) & (size[j] - only_j >= need)
+
+
+def _possible_links(percent: int):
+    """Edges that connect all sets of a group that may link; rows (group, node,
+    size, bits) come sorted by group."""
+
+    def edges(rows: pa.Table) -> pa.RecordBatch:
+        group, nodes, size = (rows[c].to_numpy() for c in ("group", "node", "size"))
+        bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(nodes), -1)
+        first = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
+        ends = np.append(first[1:], len(group))
+        hub = np.repeat(first, ends - first)
+        near = _may_link(size, bits, hub, np.arange(len(hub)), percent)
+        whole = np.logical_and.reduceat(near, first)  # most groups: all sets may link with the first
+        star = np.flatnonzero(np.repeat(whole, ends - first) & (nodes != nodes[hub]))
+        a, b = [hub[star]], [star]
+        for start, end in zip(first[~whole], ends[~whole]):
+            if end - start > 2:
+                order = start + np.argsort(size[start:end], kind="stable")
+                found = np.array(_forest(size[order], bits[order], percent), np.int64).reshape(-1, 2)
+                a.append(order[found[:, 0]])
+                b.append(order[found[:, 1]])
+        pairs = np.unique(np.stack((nodes[np.concatenate(a)], nodes[np.concatenate(b)])), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = []  # rows whose last group may go on in the next batch
+        for batch in batches:
+            if not len(batch):
+                continue
+            group = batch.column(0).to_numpy()
+            last = int(np.searchsorted(group, group[-1]))
+            if last or rest and rest[-1].column(0)[-1].as_py() != group[0]:
+                yield edges(pa.Table.from_batches([*rest, batch.slice(0, last)]))
+                rest = []
+            rest.append(batch.slice(last))
+        if rest:
+            yield edges(pa.Table.from_batches(rest))
 
+    return link
 
-def link_forest(sets: list[np.ndarray], percent: int, sides: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Links that connect all linked sets, as pairs of positions.  ``sides``
-    (0 or 1 each) limits the comparison to sets of different sides."""
-    sizes = np.array([len(s) for s in sets])
-    order = np.argsort(sizes, kind="stable")
-    size = sizes[order]
-    width = 1 << max(6, int(2 * size[-1] - 1).bit_length())
-    bits = np.zeros((len(sets), width // 64), np.uint64)
-    for row, i in enumerate(order):
-        at = (sets[i] & np.uint64(width - 1)).astype(np.int64)
-        np.bitwise_or.at(bits[row], at >> 6, np.uint64(1) << (at & 63).astype(np.uint64))
-    side = None if sides is None else sides[order]
-    group, out = np.arange(len(sets)), []
-    for i in range(1, len(sets)):
+
+def _forest(size: np.ndarray, bits: np.ndarray, percent: int, side: np.ndarray | None = None, linked=lambda i, j: True) -> list[tuple[int, int]]:
+    """Links that connect all linked sets, in ascending order of ``size``.  ``linked``
+    decides on pairs whose bitmaps leave room for a link."""
+    group, out = np.arange(len(size)), []
+    for i in range(1, len(size)):
         # Smaller sets that are large enough for a link with this one.
         low = int(np.searchsorted(size[:i], -(-percent * size[i] // 100)))
         near = low + np.flatnonzero(group[low:i] != group[i])
@@ -156,24 +180,39 @@ def link_forest(sets: list[np.ndarray], percent: int, sides: np.ndarray | None =
         for a in range(0, len(near), 4096):
             part = near[a : a + 4096]
             part = part[group[part] != group[i]]
-            need = -(-percent * (size[part] + size[i]) // (100 + percent))
-            only_small = np.bitwise_count(bits[part] & ~bits[i]).sum(axis=1, dtype=np.int64)
-            only_large = np.bitwise_count(bits[i] & ~bits[part]).sum(axis=1, dtype=np.int64)
-            part = part[(size[part] - only_small >= need) & (size[i] - only_large >= need)]
-            large = sets[order[i]]
+            part = part[_may_link(size, bits, part, i, percent)]
             while len(part):
                 j, part = part[0], part[1:]
-                small = sets[order[j]]
-                found = np.searchsorted(large, small)
-                found[found == len(large)] = 0
-                shared = int((large[found] == small).sum())
-                if 100 * shared >= percent * (size[i] + size[j] - shared):
-                    out.append((int(order[i]), int(order[j])))
+                if linked(i, j):
+                    out.append((i, int(j)))
                     group[group == group[j]] = group[i]
                     part = part[group[part] != group[i]]
     return out
 
 
+def link_forest(sets: list[np.ndarray], percent: int, sides: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Links that connect all linked sets, as pairs of positions.  ``sides``
+    (0 or 1 each) limits the comparison to sets of different sides."""
+    sizes = np.array([len(s) for s in sets])
+    order = np.argsort(sizes, kind="stable")
+    size = sizes[order]
+    width = 1 << max(6, int(2 * size[-1] - 1).bit_length())
+    bits = np.zeros((len(sets), width // 64), np.uint64)
+    for row, i in enumerate(order):
+        at = (sets[i] & np.uint64(width - 1)).astype(np.int64)
+        np.bitwise_or.at(bits[row], at >> 6, np.uint64(1) << (at & 63).astype(np.uint64))
+
+    def linked(i: int, j: int) -> bool:
+        large, small = sets[order[i]], sets[order[j]]
+        found = np.searchsorted(large, small)
+        found[found == len(large)] = 0
+        shared = int((large[found] == small).sum())
+        return 100 * shared >= percent * (size[i] + size[j] - shared)
+
+    found = _forest(size, bits, percent, None if sides is None else sides[order], linked)
+    return [(int(order[i]), int(order[j])) for i, j in found]
+
+
 def _link_tile(n: int, percent: int):
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("candidates").combine_chunks()
@@ -194,8 +233,9 @@ def _link_tile(n: int, percent: int):
     return link
 
 
-def rare_keys(described: DataFrame, percent: int) -> DataFrame:
-    """The (key, node) rows that are needed to bring linked sets together.
+def rare_keys(described: DataFrame, percent: int, *carried: str) -> DataFrame:
+    """The rows (n, key, node) that are needed to bring linked sets together, with
+    the set's ``size`` and ``carried`` columns; a key occurs ``n`` times.
 
     Linked sets share several keys, so one that shares fewer with all others
     has no link, and each set can do without as many of its most frequent keys
@@ -207,10 +247,23 @@ def rare_keys(described: DataFrame, percent: int) -> DataFrame:
         .select("key", "node", F.count("*").over(of_key).alias("n"), (F.min("node").over(of_key) < F.max("node").over(of_key)).alias("shared"))
         .where("shared")
     )
-    sizes = described.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("size"))
+    sizes = described.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("size"), *[F.first(c).alias(c) for c in carried])
     ranked = shared.groupBy("node").agg(F.sort_array(F.collect_set(F.struct("n", "key"))).alias("ranked")).join(sizes, "node")
     left = F.size("ranked") - keys_shared(F.col("size"), percent).cast("int") + 1
-    return ranked.where(left > 0).select(F.explode(F.slice("ranked", F.lit(1), left)).alias("k"), "node").select("k.key", "node")
+    return ranked.where(left > 0).select(F.explode(F.slice("ranked", F.lit(1), left)).alias("k"), "node", "size", *carried).select("k.*", "node", "size", *carried)
+
+
+def candidate_links(described: DataFrame, percent: int) -> DataFrame:
+    """Edges (a, b) that connect all sets which share a rare key and may link.
+
+    The sets of a frequent key are cut into blocks, and each two blocks meet in a
+    group of their own, so no task has to hold or compare all of them."""
+    blocks = F.ceil(F.col("n") / KEY_ROWS).cast("int")
+    rows = rare_keys(described, percent, "bits").withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    group = F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other"))
+    rows = rows.select(group.alias("group"), "node", "size", "bits").repartition("group").sortWithinPartitions("group")
+    return rows.mapInArrow(_possible_links(percent), "a long, b long")
 
 
 def _tiles(members: DataFrame, percent: int) -> DataFrame:
@@ -257,9 +310,8 @@ def link_documents(documents: DataFrame, shingle: int = 4, percent: int = 85) ->
     """
     space = Workspace(documents, "jaccard")
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    described = space.keep(rows.mapInArrow(_describe(shingle, percent), "doc_id long, n_shingles long, node long, keys array<long>"), "sets")
-    stars = rare_keys(described, percent).repartition("key").sortWithinPartitions("key", "node").mapInArrow(_stars, "a long, b long")
-    candidates = components(stars, space, "candidates")
+    described = space.keep(rows.mapInArrow(_describe(shingle, percent), "doc_id long, n_shingles long, node long, keys array<long>, bits binary"), "sets")
+    candidates = components(candidate_links(described, percent), space, "candidates")
 
     classes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
     members = space.keep(classes.join(candidates, "node").select("node", "doc_id", "size", F.col("component").alias("candidates")), "members")

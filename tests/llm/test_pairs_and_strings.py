@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+from sluice.llm import jaccard
 from sluice.llm.jaccard import SPARE, keep_one_of_each_group, link_documents, link_forest, part_keys, rare_keys
 from sluice.llm import substrings
 from sluice.llm.substrings import common_prefix, front_code, merge_runs, remove_repeated_strings
@@ -45,6 +46,22 @@ def test_groups_equal_those_of_all_pairs(table, corpus):
     assert [rows[i].component_id for i in range(len(corpus))] == group
 
 
+def test_short_texts_with_a_common_line_stay_apart(table, monkeypatch):
+    """Near copies are grouped, also where the sets of a key are compared in blocks."""
+    seen = []
+    components = jaccard.components
+    monkeypatch.setattr(jaccard, "components", lambda edges, *a: seen.append(edges.count()) or components(edges, *a))
+    line = lambda name, n: " ".join(f"{name}x{i}" for i in range(n))
+    mixed = [line(f"common{k % 7}", 12) + "\n" + line(f"own{k}", 9) for k in range(200)]
+    assert {r.component_id for r in link_documents(table(mixed)).collect()} == set(range(200))
+    assert seen == [0, 0]
+    copies = [line("page", 60) + f" end{k}" for k in range(90)]
+    for rows in (4096, 8):
+        monkeypatch.setattr(jaccard, "KEY_ROWS", rows)
+        found = {r.doc_id: r.component_id for r in link_documents(table(mixed + copies)).collect()}
+        assert found == {k: min(k, 200) for k in range(290)}
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 def test_linked_sets_share_a_key(percent):
     rng = np.random.default_rng(3)
